@@ -15,10 +15,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicator_mart.config import MART_KEYS
-from indicator_mart.operators import modeling, quality, slices, snapshots, upserts
+from indicator_mart.config import RECORD_FIELDS
+from indicator_mart.operators import loading, modeling, quality, slices, snapshot_io, snapshots, upserts
 from indicator_mart.operators.ranking import global_positions
 from indicator_mart.plans.layers import Layers
+from indicator_mart.session import shared_work_dir
+from indicator_mart.sources import page_sink, paged
+from indicator_mart.sources import pages as page_scan
 from indicator_mart.sources.tables import Landed
 
 # Default dashboard view and parameters of the ready-made jobs.
@@ -184,4 +187,90 @@ def top_diabetes_areas(spark: SparkSession, root: str) -> DataFrame:
     return top.where((F.col("year") == DEFAULT_YEAR) & (F.col("measureid") == DEFAULT_MEASURE))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"annotations", "MART_KEYS"}]
+
+# --- JSON pages ----------------------------------------------------------------
+
+def json_scan_fixed(spark: SparkSession, root: str) -> DataFrame:
+    return page_scan.scan_fixed(Landed(spark, root).page_files)
+
+
+def json_scan_tolerant(spark: SparkSession, root: str) -> DataFrame:
+    scanned = page_scan.scan_tolerant(Landed(spark, root).page_files)
+    return scanned.select(
+        "dataset_id", "snapshot_id", "page_name", "element_no", "status",
+        "locationid", "year", "measureid", "datavaluetypeid", "data_value",
+    )
+
+
+def json_scan_inferred(spark: SparkSession, root: str) -> DataFrame:
+    """Land the parseable pages as files, then read them back with inferred, by-name-unioned types."""
+    pages = Landed(spark, root).page_files
+    clean = page_scan.scan_fixed(pages).select("dataset_id", "snapshot_id", "page_name").distinct()
+    files = pages.join(clean, ["dataset_id", "snapshot_id", "page_name"], "left_semi")
+    folder = shared_work_dir(spark, "pages-inferred")
+    page_sink.write_pages(files, folder)
+    scanned = page_scan.scan_files_inferred(spark, folder)
+    parts = F.split(F.col("_source_file"), "/")
+    n = F.size(parts)
+    return scanned.withColumns(
+        {
+            "dataset_id": F.element_at(parts, n - 2),
+            "snapshot_id": F.element_at(parts, n - 1),
+            "page_name": F.element_at(parts, n),
+        }
+    ).drop("_source_file")
+
+
+def snapshot_manifest(spark: SparkSession, root: str) -> DataFrame:
+    return page_scan.manifests_from_pages(Landed(spark, root).page_files)
+
+
+def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    return page_scan.record_key_counts(Landed(spark, root).page_files)
+
+
+# --- loads and snapshot files --------------------------------------------------
+
+def ingest_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    t = Landed(spark, root)
+    tables_root = shared_work_dir(spark, "raw-tables")
+    return loading.ingest_latest_records(t.records, t.manifests, t.registry, tables_root)
+
+
+def ingest_page_files(spark: SparkSession, root: str) -> DataFrame:
+    t = Landed(spark, root)
+    tables_root = shared_work_dir(spark, "raw-tables")
+    return loading.ingest_latest_pages(t.page_files, t.manifests, t.registry, tables_root)
+
+
+def publish_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    t = Landed(spark, root)
+    return snapshot_io.publish_snapshots(t.page_files, t.manifests, shared_work_dir(spark, "published"))
+
+
+PARQUET_CLIENT = "indicator_mart.sources.paged:open_parquet_client"
+
+
+def _serve_latest_records(spark: SparkSession, root: str) -> tuple[list[str], str]:
+    """Serve each registered dataset's newest records as a paged source; returns datasets and folder."""
+    layers = Layers(spark, root)
+    served_root = shared_work_dir(spark, "served")
+    paged.serve_records(layers.raw, ["page_name", "record_no"], served_root, list(RECORD_FIELDS))
+    # The registry is a handful of dataset ids: the partitions of the paged read.
+    datasets = [r[0] for r in layers.landed.registry.select("dataset_id").collect()]
+    return datasets, served_root
+
+
+def paged_source(spark: SparkSession, root: str) -> DataFrame:
+    datasets, served_root = _serve_latest_records(spark, root)
+    read = paged.read_paged(spark, datasets, PARQUET_CLIENT, served_root=served_root)
+    return paged.page_table(read)
+
+
+def extract_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    datasets, served_root = _serve_latest_records(spark, root)
+    target = shared_work_dir(spark, "snapshots")
+    return snapshot_io.extract_snapshots(spark, datasets, PARQUET_CLIENT, target, served_root=served_root)
+
+
+__all__ = [name for name in dir() if not name.startswith("_") and name != "annotations"]

@@ -81,3 +81,32 @@ def is_local_path(path: str) -> bool:
 
 def makedirs(path: str) -> None:
     os.makedirs(local_path(path), exist_ok=True)
+
+
+_SHIPPED_KEY = "indicator_mart.shipped"
+
+
+def ensure_importable(spark: SparkSession) -> None:
+    """Ship this package to Python workers once per application (``addPyFile``).
+
+    Operators that run Python in tasks (page writers, paged readers, grouped
+    stream state) import the package on executors, which may not share the
+    driver's file system or working directory.
+    """
+    sc = spark.sparkContext
+    if sc.getConf().get(_SHIPPED_KEY, None) == "1" or getattr(sc, "_indicator_mart_shipped", False):
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = ensure_checkpoint_dir(spark)
+    base = local_path(root) if is_local_path(root) else tempfile.mkdtemp(prefix="indicator-mart-py-")
+    os.makedirs(base, exist_ok=True)
+    archive = shutil.make_archive(
+        os.path.join(base, f"indicator_mart-{uuid.uuid4().hex[:8]}"),
+        "zip",
+        root_dir=os.path.dirname(package_dir),
+        base_dir=os.path.basename(package_dir),
+    )
+    sc.addPyFile(archive)
+    sc._indicator_mart_shipped = True
