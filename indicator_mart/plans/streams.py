@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from indicator_mart.session import shared_work_dir
-from indicator_mart.sources.tables import Landed, table_path
+from indicator_mart.sources.tables import Landed
 from indicator_mart.streaming import landing
 
 
@@ -20,12 +20,12 @@ def read_table_stream(spark: SparkSession, root: str, name: str, columns: list[s
     The stream watches ``root`` for files named like the table, so new files
     landed there arrive as new batches.
     """
-    path = table_path(root, name)
-    schema = spark.read.parquet(path).select(*columns).schema
+    pattern = f"{name}*.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(root).select(*columns).schema
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{name}*.parquet")
+        .option("pathGlobFilter", pattern)
         .parquet(root)
     )
 
