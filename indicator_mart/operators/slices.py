@@ -125,13 +125,16 @@ def exact_percentiles(
     the two values around each target rank are kept.
     """
     keys = list(keys)
-    valid = drop_missing_values(intermediate).select(*keys, "data_value")
+    spread_cols = [c for c in ("locationid", "locationname", "category") if c in intermediate.columns] or ["data_value"]
+    valid = drop_missing_values(intermediate).select(*keys, "data_value", F.xxhash64(*spread_cols).alias("_spread"))
     counts = intermediate.groupBy(*keys).agg(F.count(F.when(is_valid(), F.lit(1))).alias("valid_rows"))
     targets = counts.where(F.col("valid_rows") > 0)
     for q, name in zip(quantiles, names):
         h = F.lit(q) * (F.col("valid_rows") - F.lit(1))
         targets = targets.withColumn(f"_h_{name}", h).withColumn(f"_i_{name}", F.floor(h).cast("bigint"))
-    ranked = global_positions(valid, [F.col("data_value").asc()], groups=keys)
+    # Ties in value are ordered by a hash so that a slice dominated by one value
+    # still splits across range partitions; the order of ties does not matter here.
+    ranked = global_positions(valid, [F.col("data_value").asc(), F.col("_spread").asc()], groups=keys)
     wanted = F.lit(False)
     for name in names:
         i = F.col(f"_i_{name}")

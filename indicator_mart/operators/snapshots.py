@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from indicator_mart.config import NATURAL_KEY, PROVENANCE
+from indicator_mart.config import NATURAL_KEY, PROVENANCE, RECORD_FIELDS
 
 SNAPSHOT = ("dataset_id", "snapshot_id")
 
@@ -58,13 +58,18 @@ def latest_snapshots(manifests: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_landed(records: DataFrame) -> DataFrame:
-    """Drop repeated landings: rows equal in the provenance keys are copies.
+def dedupe_landed(records: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+    """Provenance keys and record fields, each landed record once.
 
-    A hash aggregate with map-side combine, so even a page landed many times
-    reaches the shuffle as at most one copy per map task.
+    Rows equal in the provenance keys are copies of one record (a page landed
+    twice), so a ``distinct`` over this fixed projection removes exactly the
+    copies.  It is a hash aggregate with map-side combine, so even a page
+    landed many times reaches the shuffle as at most one copy per map task.
+    Because every column is a grouping key, the optimizer cannot prune
+    columns below it, and plans that branch on the result (dimension and
+    facts) share one exchange instead of deduplicating twice.
     """
-    return records.dropDuplicates(list(PROVENANCE))
+    return records.select(*PROVENANCE, *fields).distinct()
 
 
 def latest_raw_records(records: DataFrame, manifests: DataFrame, registry: DataFrame) -> DataFrame:
