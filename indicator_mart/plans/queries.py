@@ -274,3 +274,15 @@ def extract_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name != "annotations"]
+
+
+def export_measure_slice_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The default slice as the dashboard exports it: sorted, display names, CSV; returns the file read back."""
+    from indicator_mart.operators import export
+
+    view = slices.measure_slice(Layers(spark, root).intermediate, DEFAULT_YEAR, DEFAULT_MEASURE)
+    ordered = view.orderBy(*slices.rank_order())
+    folder = f"{shared_work_dir(spark, 'exports')}/{export.export_file_name(DEFAULT_MEASURE, DEFAULT_YEAR)}"
+    export.write_csv(export.display_rename(ordered).coalesce(1), folder)
+    schema = "FIPS string, County string, State string, `State Name` string, Population int, `Prevalence (%)` double"
+    return export.read_csv(spark, folder, schema)
