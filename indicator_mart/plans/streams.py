@@ -20,6 +20,7 @@ def read_table_stream(spark: SparkSession, root: str, name: str, columns: list[s
     The stream watches ``root`` for files named like the table, so new files
     landed there arrive as new batches.
     """
+    landing.prefer_disk_backed_state(spark)
     pattern = f"{name}*.parquet"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(root).select(*columns).schema
     return (

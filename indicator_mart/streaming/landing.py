@@ -29,6 +29,23 @@ from indicator_mart.operators.upserts import UPSERT_KEY
 from indicator_mart.sources import pages as page_scan
 
 
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_disk_backed_state(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless the session chose a provider.
+
+    The per-record and per-key state of these jobs grows with the landed
+    data; the default provider keeps all of it in executor memory, RocksDB
+    keeps it on local disk with a memory cache.  The choice is recorded in a
+    query's checkpoint, so it must be made before the first run.
+    """
+    if spark.conf.get(STATE_PROVIDER_CONF, IN_MEMORY_PROVIDER) == IN_MEMORY_PROVIDER:
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
 class BatchFolderSink:
     """A ``foreachBatch`` target: batch ``n`` is written to ``<root>/batch_id=n`` (overwrite, so replay-safe)."""
 
