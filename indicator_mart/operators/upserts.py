@@ -100,7 +100,7 @@ class KeyedTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path.getFileSystem(conf), jvm
 
-    def versions(self) -> list[int]:
+    def _folders(self) -> list[tuple[int, bool]]:
         fs, jvm = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.root)
         if not fs.exists(root):
@@ -108,10 +108,15 @@ class KeyedTable:
         found = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_COMMITTED")):
-                found.append(int(name[2:]))
+            if name.startswith("v="):
+                committed = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_COMMITTED"))
+                found.append((int(name[2:]), committed))
         return sorted(found)
 
+    def versions(self) -> list[int]:
+        """Committed versions, oldest first."""
+        return [v for v, committed in self._folders() if committed]
+
     def read_state(self) -> DataFrame | None:
         done = self.versions()
         if not done:
@@ -130,10 +135,11 @@ class KeyedTable:
         incoming = new_states.select(*self.key, *[c for c in STATE_COLUMNS if c not in self.key])
         combined = incoming if current is None else current.unionByName(incoming)
         merged = combine_states(combined, self.key)
-        done = self.versions()
-        version = (done[-1] + 1) if done else 1
+        # A version folder left by a failed merge is skipped, never reused.
+        folders = self._folders()
+        version = (folders[-1][0] + 1) if folders else 1
         target = f"{self.root}/v={version:06d}"
-        merged.write.mode("overwrite").parquet(target)
+        merged.write.mode("errorifexists").parquet(target)
         fs, jvm = self._fs()
         fs.create(jvm.org.apache.hadoop.fs.Path(target, "_COMMITTED"), True).close()
         return version

@@ -19,6 +19,7 @@ every row (for stateless per-page results).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -47,19 +48,24 @@ def prefer_disk_backed_state(spark: SparkSession) -> None:
 
 
 class BatchFolderSink:
-    """A ``foreachBatch`` target: batch ``n`` is written to ``<root>/batch_id=n`` (overwrite, so replay-safe)."""
+    """A ``foreachBatch`` target: each attempt of batch ``n`` goes to its own ``<root>/batch_id=n/attempt=<id>``.
+
+    A batch replayed after a failure or a restart recomputes the same rows
+    from the checkpointed offsets and state, so attempts of one batch hold the
+    same data; readers take one row per key, and nothing already written is
+    ever overwritten.  A failed write commits no files.
+    """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+        attempt = uuid.uuid4().hex[:12]
+        batch.write.mode("errorifexists").parquet(f"{self.root}/batch_id={batch_id}/attempt={attempt}")
 
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.option("basePath", self.root).parquet(f"{self.root}/batch_id=*")
+    def read(self, spark: SparkSession) -> DataFrame:
+        rows = spark.read.option("basePath", self.root).parquet(f"{self.root}/batch_id=*/attempt=*")
+        return rows.drop("attempt")
 
 
 def run_to_completion(query: StreamingQuery) -> None:

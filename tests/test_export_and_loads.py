@@ -58,3 +58,13 @@ def test_page_files_read_back_as_page_rows(spark, tmp_path):
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
     fixed = page_scan.scan_fixed(back).collect()
     assert [r.locationid for r in fixed] == ["02"]
+
+
+def test_replacing_a_managed_table_is_refused(spark, tmp_path):
+    spark.sql("CREATE DATABASE IF NOT EXISTS load_test")
+    spark.sql("DROP TABLE IF EXISTS load_test.managed")
+    spark.createDataFrame([(1,)], "a int").write.saveAsTable("load_test.managed")
+    with pytest.raises(ValueError, match="managed"):
+        loading.repoint_table(spark, "load_test.managed", str(tmp_path))
+    assert spark.table("load_test.managed").count() == 1
+    spark.sql("DROP TABLE load_test.managed")
