@@ -72,11 +72,34 @@ def dedupe_landed(records: DataFrame, fields: Sequence[str] = RECORD_FIELDS) ->
     return records.select(*PROVENANCE, *fields).distinct()
 
 
+# Up to this many chosen snapshot ids are pushed into the scan as a literal IN list.
+SCAN_FILTER_LIMIT = 10_000
+
+
+def chosen_snapshot_filter(chosen: DataFrame, limit: int = SCAN_FILTER_LIMIT):
+    """A scan-level predicate on ``snapshot_id`` for the chosen snapshots, or None when there are too many.
+
+    Landed records accumulate every weekly snapshot, so reading only the
+    newest one is mostly a matter of not reading the others.  The chosen
+    snapshots are one row per registered dataset; when there are at most
+    ``limit`` of them, their ids become an ``IN`` filter that Parquet uses to
+    skip row groups and files of other snapshots.  Beyond the limit the
+    semi-join alone selects the rows.
+    """
+    ids = [r[0] for r in chosen.select("snapshot_id").distinct().limit(limit + 1).collect()]
+    if len(ids) > limit:
+        return None
+    return F.col("snapshot_id").isin(ids)
+
+
 def latest_raw_records(records: DataFrame, manifests: DataFrame, registry: DataFrame) -> DataFrame:
     """The raw rows of each registered dataset's newest manifest-backed snapshot, each once."""
     latest = latest_snapshots(manifests, registry).select(
         "dataset_id", F.col("extract_timestamp").alias("snapshot_id")
     )
+    predicate = chosen_snapshot_filter(latest)
+    if predicate is not None:
+        records = records.where(predicate)
     return dedupe_landed(records.join(latest, list(SNAPSHOT), "left_semi"))
 
 

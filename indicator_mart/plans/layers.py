@@ -2,9 +2,9 @@
 
 raw (newest manifest-backed snapshot per registered dataset, each record
 once) -> staging -> intermediate -> mart.  Each step is lazy; a caller that
-uses a layer in several branches can pin it with ``materialize=True``, which
-writes it once to the shared checkpoint folder instead of recomputing the
-deduplication and join per branch.
+uses a layer in several branches can pin it (``pin=("intermediate",)``),
+which writes it once to the shared checkpoint folder instead of recomputing
+the deduplication and join per branch.  Only the named layers are written.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from indicator_mart.sources.tables import Landed
 class Layers:
     spark: SparkSession
     root: str
-    materialize: bool = False
+    pin: tuple[str, ...] = ()
     _cache: dict = field(default_factory=dict)
 
     @property
@@ -32,7 +32,7 @@ class Layers:
     def _pin(self, name: str, build) -> DataFrame:
         if name not in self._cache:
             df = build()
-            self._cache[name] = reliable_checkpoint(df) if self.materialize else df
+            self._cache[name] = reliable_checkpoint(df) if name in self.pin else df
         return self._cache[name]
 
     @property

@@ -119,7 +119,7 @@ def check_unique_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_suite(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root, materialize=True)
+    layers = Layers(spark, root, pin=("staging",))
     return quality.check_suite(layers.staging, layers.mart)
 
 
@@ -147,7 +147,7 @@ def slice_kpi_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def slice_percentile_range(spark: SparkSession, root: str) -> DataFrame:
-    return slices.exact_percentiles(Layers(spark, root, materialize=True).intermediate)
+    return slices.exact_percentiles(Layers(spark, root, pin=("intermediate",)).intermediate)
 
 
 def approx_percentile_range(spark: SparkSession, root: str) -> DataFrame:
@@ -163,7 +163,7 @@ def top_areas_per_slice(spark: SparkSession, root: str) -> DataFrame:
 
 
 def map_layer(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root, materialize=True)
+    layers = Layers(spark, root, pin=("intermediate",))
     return slices.map_layer(layers.intermediate, layers.landed.boundaries)
 
 
@@ -173,7 +173,7 @@ def map_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_all_slices(spark: SparkSession, root: str) -> DataFrame:
-    return slices.dashboard_all_slices(Layers(spark, root, materialize=True).intermediate)
+    return slices.dashboard_all_slices(Layers(spark, root, pin=("intermediate",)).intermediate)
 
 
 def category_measures(spark: SparkSession, root: str) -> DataFrame:
