@@ -255,7 +255,9 @@ def snapshot_revisions(records: DataFrame, manifests: DataFrame, key: Sequence[s
     greatest (page_name, record_no) wins; values compare NULL-safely as text.
     """
     roles = two_newest_snapshots(records, manifests)
-    rows = records.where(_key_not_null(key)).join(roles, list(SNAPSHOT), "inner")
+    predicate = chosen_snapshot_filter(roles)
+    scanned = records if predicate is None else records.where(predicate)
+    rows = scanned.where(_key_not_null(key)).join(roles, list(SNAPSHOT), "inner")
     order = F.struct("page_name", "record_no")
 
     def side(role: str):

@@ -83,30 +83,43 @@ def makedirs(path: str) -> None:
     os.makedirs(local_path(path), exist_ok=True)
 
 
-_SHIPPED_KEY = "indicator_mart.shipped"
+def _package_zip() -> bytes:
+    """This package as a zip archive, built in memory."""
+    import io
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, parent))
+    return buffer.getvalue()
 
 
 def ensure_importable(spark: SparkSession) -> None:
     """Ship this package to Python workers once per application (``addPyFile``).
 
-    Operators that run Python in tasks (page writers, paged readers, grouped
-    stream state) import the package on executors, which may not share the
-    driver's file system or working directory.
+    Operators that run Python in tasks (page writers, paged readers) import
+    the package on executors, which may not share the driver's file system
+    or working directory.  The archive is written to the shared checkpoint
+    folder through the cluster's file system, then added to the job.
     """
     sc = spark.sparkContext
-    if sc.getConf().get(_SHIPPED_KEY, None) == "1" or getattr(sc, "_indicator_mart_shipped", False):
+    if getattr(sc, "_indicator_mart_shipped", False):
         return
-    import shutil
-
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    root = ensure_checkpoint_dir(spark)
-    base = local_path(root) if is_local_path(root) else tempfile.mkdtemp(prefix="indicator-mart-py-")
-    os.makedirs(base, exist_ok=True)
-    archive = shutil.make_archive(
-        os.path.join(base, f"indicator_mart-{uuid.uuid4().hex[:8]}"),
-        "zip",
-        root_dir=os.path.dirname(package_dir),
-        base_dir=os.path.basename(package_dir),
-    )
-    sc.addPyFile(archive)
+    root = ensure_checkpoint_dir(spark).rstrip("/")
+    target = f"{root}/indicator_mart-{uuid.uuid4().hex[:8]}.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path, False)
+    try:
+        out.write(bytearray(_package_zip()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     sc._indicator_mart_shipped = True

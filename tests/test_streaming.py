@@ -47,3 +47,17 @@ def test_stream_upsert_equals_batch_merge(spark):
     t = Landed(spark, root)
     batch = upserts.upsert_by_key(t.records, t.manifests)
     assert as_multiset(streamed.collect()) == as_multiset(batch.select(*streamed.columns).collect())
+
+
+def test_page_ingest_restart_reads_no_page_twice(spark, tmp_path):
+    from indicator_mart.sources.tables import Landed
+
+    root = data_dir("odd")
+    t = Landed(spark, root)
+    cols = ["dataset_id", "snapshot_id", "page_name", "body"]
+    checkpoint, sink = str(tmp_path / "ckpt"), str(tmp_path / "sink")
+    first = landing.page_ingest(_stream(spark, root, "page_files", cols), t.manifests, t.registry, checkpoint, sink)
+    before = as_multiset(first.collect())
+    again = landing.page_ingest(_stream(spark, root, "page_files", cols), t.manifests, t.registry, checkpoint, sink)
+    assert as_multiset(again.collect()) == before
+    assert sum(r.pages for r in again.collect()) > 0
