@@ -73,3 +73,42 @@ def global_positions(
 
 def group_sizes(df: DataFrame, groups: Sequence[str], name: str = "n") -> DataFrame:
     return df.groupBy(*groups).agg(F.count(F.lit(1)).alias(name))
+
+
+def cumulative_weights(
+    df: DataFrame,
+    order: Sequence[Column],
+    weight: str,
+    groups: Sequence[str] = (),
+    before_col: str = "weight_before",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``before_col``: the sum of ``weight`` over all rows ahead of this one in its group.
+
+    The weighted form of ``global_positions``: a row of weight w covers the
+    0-based ranks ``before .. before + w - 1``.  Built the same way (range
+    partitions, a checkpointed tagged copy, per-partition totals turned into
+    offsets); the running sum inside a partition is a window over
+    (partition, group), whose frames never exceed one range partition.
+    Used on histograms (value, count), which are far smaller than the rows
+    they summarise.
+    """
+    groups = list(groups)
+    sort_keys = [F.col(g).asc_nulls_last() for g in groups] + list(order)
+    ranged = df.repartitionByRange(*sort_keys) if num_partitions is None else df.repartitionByRange(num_partitions, *sort_keys)
+    tagged = ranged.sortWithinPartitions(*sort_keys).withColumn("_row_id", F.monotonically_increasing_id())
+    tagged = reliable_checkpoint(tagged).withColumn("_part", F.shiftright("_row_id", _ID_BITS))
+
+    totals = tagged.groupBy("_part", *groups).agg(F.sum(weight).alias("_w"))
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_w").over(earlier), F.lit(0))).drop("_w")
+    renamed = [F.col("_part").alias("_o_part")] + [F.col(g).alias(f"_o_g{i}") for i, g in enumerate(groups)]
+    offsets = offsets.select(*renamed, "_offset")
+
+    inside = Window.partitionBy("_part", *groups).orderBy("_row_id").rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("_local_before", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
+    cond = F.col("_part") == F.col("_o_part")
+    for i, g in enumerate(groups):
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_o_g{i}"))
+    joined = local.join(offsets, cond, "inner")
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_local_before")).alias(before_col))

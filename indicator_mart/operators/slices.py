@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from indicator_mart.config import SLICE_KEYS
 from indicator_mart.functions.text import area_label, format_count, format_percent
-from indicator_mart.operators.ranking import global_positions
+from indicator_mart.operators.ranking import cumulative_weights, global_positions
 
 SLICE_COLUMNS = ("locationid", "locationname", "stateabbr", "statedesc", "totalpopulation", "data_value")
 
@@ -119,32 +119,39 @@ def exact_percentiles(
     """Exact, linearly interpolated percentiles of valid values per slice.
 
     For sorted values x_0..x_(n-1), percentile q is x_i + (h - i)(x_(i+1) - x_i)
-    with h = q(n - 1), i = floor(h).  The ranks come from ``global_positions``
-    (a range-partitioned sort), so no slice is gathered into one task and
-    memory does not depend on how many distinct values a slice holds.  Only
-    the two values around each target rank are kept.
+    with h = q(n - 1), i = floor(h).  Valid values are first reduced to a
+    histogram (slice, value, count) with map-side combine, which also
+    collapses a value held by a large share of a slice; cumulative counts
+    over the histogram then come from ``cumulative_weights`` (range
+    partitions), so no slice is gathered into one task.  The value at rank r
+    is the histogram row whose count covers r.
     """
     keys = list(keys)
-    spread_cols = [c for c in ("locationid", "locationname", "category") if c in intermediate.columns] or ["data_value"]
-    valid = drop_missing_values(intermediate).select(*keys, "data_value", F.xxhash64(*spread_cols).alias("_spread"))
+    hist = (
+        drop_missing_values(intermediate)
+        .groupBy(*keys, "data_value")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    covered = cumulative_weights(hist, [F.col("data_value").asc()], "_n", groups=keys, before_col="_before")
     counts = intermediate.groupBy(*keys).agg(F.count(F.when(is_valid(), F.lit(1))).alias("valid_rows"))
     targets = counts.where(F.col("valid_rows") > 0)
     for q, name in zip(quantiles, names):
         h = F.lit(q) * (F.col("valid_rows") - F.lit(1))
         targets = targets.withColumn(f"_h_{name}", h).withColumn(f"_i_{name}", F.floor(h).cast("bigint"))
-    # Ties in value are ordered by a hash so that a slice dominated by one value
-    # still splits across range partitions; the order of ties does not matter here.
-    ranked = global_positions(valid, [F.col("data_value").asc(), F.col("_spread").asc()], groups=keys)
+
+    def covers(rank):
+        return (F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_n"))
+
     wanted = F.lit(False)
     for name in names:
         i = F.col(f"_i_{name}")
-        wanted = wanted | (F.col("position") == i + 1) | (F.col("position") == i + 2)
-    near = null_safe_join(ranked, targets, keys).where(wanted)
+        wanted = wanted | covers(i) | covers(i + 1)
+    near = null_safe_join(covered, targets, keys).where(wanted)
     picks = []
     for name in names:
         i = F.col(f"_i_{name}")
-        picks.append(F.max(F.when(F.col("position") == i + 1, F.col("data_value"))).alias(f"_lo_{name}"))
-        picks.append(F.max(F.when(F.col("position") == i + 2, F.col("data_value"))).alias(f"_hi_{name}"))
+        picks.append(F.max(F.when(covers(i), F.col("data_value"))).alias(f"_lo_{name}"))
+        picks.append(F.max(F.when(covers(i + 1), F.col("data_value"))).alias(f"_hi_{name}"))
         picks.append(F.first(F.col(f"_h_{name}") - i).alias(f"_f_{name}"))
     picked = near.groupBy(*keys).agg(*picks)
     values = []

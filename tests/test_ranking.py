@@ -44,3 +44,17 @@ def test_positions_without_groups_are_one_to_n(spark):
     assert positions == list(range(1, 1001))
     by_pos = sorted(got, key=lambda r: r.position)
     assert [(r.k, -r.id) for r in by_pos] == sorted((r.k, -r.id) for r in got)
+
+
+def test_cumulative_weights_match_brute_force(spark):
+    from indicator_mart.operators.ranking import cumulative_weights
+
+    rng = random.Random(3)
+    rows = [(rng.choice(["a", "b", None]), float(v), rng.randint(1, 50)) for v in range(400)]
+    df = spark.createDataFrame(rows, "g string, v double, w int")
+    got = {(r.g, r.v): r.before for r in cumulative_weights(df, [F.col("v").asc()], "w", groups=["g"], before_col="before", num_partitions=6).collect()}
+    for g in {r[0] for r in rows}:
+        total = 0
+        for _, v, w in sorted([r for r in rows if r[0] == g], key=lambda r: r[1]):
+            assert got[(g, v)] == total
+            total += w
