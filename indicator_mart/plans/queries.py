@@ -273,8 +273,6 @@ def extract_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_io.extract_snapshots(spark, datasets, PARQUET_CLIENT, target, served_root=served_root)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name != "annotations"]
-
 
 def export_measure_slice_csv(spark: SparkSession, root: str) -> DataFrame:
     """The default slice as the dashboard exports it: sorted, display names, CSV; returns the file read back."""

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from indicator_mart.config import RECORD_FIELDS
 from indicator_mart.operators import export, loading
 from indicator_mart.sources import page_sink
 from indicator_mart.sources import pages as page_scan
@@ -68,3 +69,21 @@ def test_replacing_a_managed_table_is_refused(spark, tmp_path):
         loading.repoint_table(spark, "load_test.managed", str(tmp_path))
     assert spark.table("load_test.managed").count() == 1
     spark.sql("DROP TABLE load_test.managed")
+
+
+def test_load_manifest_validates_before_writing_and_reloads_identically(spark, tmp_path):
+    from tests.helpers import data_dir
+    from indicator_mart.sources.tables import Landed
+
+    t = Landed(spark, data_dir("sf0.001"))
+    root = str(tmp_path / "tables")
+    with pytest.raises(loading.UnknownDatasetError):
+        loading.load_manifest(t.records, {"dataset_id": "rtx1-w3gq", "extract_timestamp": None, "total_records": 0}, t.registry, root)
+    assert not os.path.exists(root)
+    manifest = t.manifests.where("dataset_id = '0dew-7h5n'").orderBy("extract_timestamp").first().asDict()
+    first = loading.load_manifest(t.records, manifest, t.registry, root).first()
+    second = loading.load_manifest(t.records, manifest, t.registry, root).first()
+    assert first.loaded_rows == second.loaded_rows == manifest["total_records"] and first.matches
+    table = spark.table(first.target_table)
+    assert table.columns == [*RECORD_FIELDS, "_loaded_at"]
+    assert table.count() == manifest["total_records"]
