@@ -5,7 +5,6 @@ import random
 from datetime import datetime, timedelta, timezone
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from indicator_mart.operators import quality, slices
 
