@@ -72,24 +72,35 @@ def dedupe_landed(records: DataFrame, fields: Sequence[str] = RECORD_FIELDS) ->
     return records.select(*PROVENANCE, *fields).distinct()
 
 
-# Up to this many chosen snapshot ids are pushed into the scan as a literal IN list.
+# Up to this many chosen snapshots are pinned as literals: an IN filter for the scan
+# and a broadcast list for the exact semi-join.
 SCAN_FILTER_LIMIT = 10_000
 
 
-def chosen_snapshot_filter(chosen: DataFrame, limit: int = SCAN_FILTER_LIMIT):
-    """A scan-level predicate on ``snapshot_id`` for the chosen snapshots, or None when there are too many.
+def pin_chosen_snapshots(chosen: DataFrame, limit: int = SCAN_FILTER_LIMIT) -> tuple[object, DataFrame]:
+    """Turn the chosen (dataset_id, snapshot_id) pairs into a scan predicate and a small literal table.
 
     Landed records accumulate every weekly snapshot, so reading only the
     newest one is mostly a matter of not reading the others.  The chosen
     snapshots are one row per registered dataset; when there are at most
-    ``limit`` of them, their ids become an ``IN`` filter that Parquet uses to
-    skip row groups and files of other snapshots.  Beyond the limit the
-    semi-join alone selects the rows.
+    ``limit`` of them they are fetched once, their ids become an ``IN`` filter
+    that Parquet uses to skip files and row groups of other snapshots, and
+    the pairs become a broadcast table of proven size for the semi-join (so
+    the manifests are not aggregated again inside the main plan).  Beyond the
+    limit there is no scan filter and the pairs stay a distributed join side.
     """
-    ids = [r[0] for r in chosen.select("snapshot_id").distinct().limit(limit + 1).collect()]
-    if len(ids) > limit:
-        return None
-    return F.col("snapshot_id").isin(ids)
+    pairs = chosen.select("dataset_id", "snapshot_id").distinct().limit(limit + 1).collect()
+    if len(pairs) > limit:
+        return None, chosen.select("dataset_id", "snapshot_id")
+    spark = chosen.sparkSession
+    literal = spark.createDataFrame([tuple(p) for p in pairs], "dataset_id string, snapshot_id string")
+    predicate = F.col("snapshot_id").isin(sorted({p[1] for p in pairs}))
+    return predicate, F.broadcast(literal)
+
+
+def chosen_snapshot_filter(chosen: DataFrame, limit: int = SCAN_FILTER_LIMIT):
+    """The scan predicate of ``pin_chosen_snapshots`` alone (None beyond the limit)."""
+    return pin_chosen_snapshots(chosen, limit)[0]
 
 
 def latest_raw_records(records: DataFrame, manifests: DataFrame, registry: DataFrame) -> DataFrame:
@@ -97,10 +108,10 @@ def latest_raw_records(records: DataFrame, manifests: DataFrame, registry: DataF
     latest = latest_snapshots(manifests, registry).select(
         "dataset_id", F.col("extract_timestamp").alias("snapshot_id")
     )
-    predicate = chosen_snapshot_filter(latest)
+    predicate, chosen = pin_chosen_snapshots(latest)
     if predicate is not None:
         records = records.where(predicate)
-    return dedupe_landed(records.join(latest, list(SNAPSHOT), "left_semi"))
+    return dedupe_landed(records.join(chosen, list(SNAPSHOT), "left_semi"))
 
 
 def manifest_backed_records(records: DataFrame, manifests: DataFrame) -> DataFrame:
