@@ -61,3 +61,30 @@ def test_page_ingest_restart_reads_no_page_twice(spark, tmp_path):
     again = landing.page_ingest(_stream(spark, root, "page_files", cols), t.manifests, t.registry, checkpoint, sink)
     assert as_multiset(again.collect()) == before
     assert sum(r.pages for r in again.collect()) > 0
+
+
+def test_late_rows_of_older_snapshots_never_replace_newer_records(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from indicator_mart.sources.tables import Landed
+
+    root = data_dir("sf0.001")
+    t = Landed(spark, root)
+    landing_dir = tmp_path / "landing"
+    landing_dir.mkdir()
+    newest = t.records.agg(F.max("snapshot_id")).first()[0]
+    cols = ["dataset_id", "snapshot_id", "page_name", "record_no", "locationid", "year", "measureid", "datavaluetypeid", "data_value"]
+    t.records.where(F.col("snapshot_id") == newest).write.parquet(str(tmp_path / "new"))
+    t.records.where(F.col("snapshot_id") != newest).write.parquet(str(tmp_path / "old"))
+    checkpoint, sink = str(tmp_path / "ckpt"), str(tmp_path / "sink")
+
+    def land(part):
+        for i, f in enumerate(sorted(p for p in os.listdir(tmp_path / part) if p.endswith(".parquet"))):
+            shutil.copy(tmp_path / part / f, landing_dir / f"indicator_records_{part}_{i}.parquet")
+
+    land("new")
+    landing.upsert_stream(_stream(spark, str(landing_dir), "indicator_records", cols), t.manifests, checkpoint, sink)
+    land("old")
+    final = landing.upsert_stream(_stream(spark, str(landing_dir), "indicator_records", cols), t.manifests, checkpoint, sink)
+    batch = upserts.upsert_by_key(t.records, t.manifests)
+    assert as_multiset(final.collect()) == as_multiset(batch.select(*final.columns).collect())
