@@ -71,10 +71,6 @@ def global_positions(
     return joined.select(*df.columns, position)
 
 
-def group_sizes(df: DataFrame, groups: Sequence[str], name: str = "n") -> DataFrame:
-    return df.groupBy(*groups).agg(F.count(F.lit(1)).alias(name))
-
-
 def cumulative_weights(
     df: DataFrame,
     order: Sequence[Column],

@@ -94,23 +94,19 @@ class KeyedTable:
         self.root = root.rstrip("/")
         self.key = tuple(key)
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(conf), jvm
-
     def _folders(self) -> list[tuple[int, bool]]:
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        if not fs.exists(root):
+        from pyarrow import fs
+
+        from indicator_mart.session import filesystem_for
+
+        filesystem, base = filesystem_for(self.root)
+        if filesystem.get_file_info(base).type == fs.FileType.NotFound:
             return []
         found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v="):
-                committed = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_COMMITTED"))
-                found.append((int(name[2:]), committed))
+        for info in filesystem.get_file_info(fs.FileSelector(base)):
+            if info.type == fs.FileType.Directory and info.base_name.startswith("v="):
+                marker = filesystem.get_file_info(f"{info.path}/_COMMITTED")
+                found.append((int(info.base_name[2:]), marker.type != fs.FileType.NotFound))
         return sorted(found)
 
     def versions(self) -> list[int]:
@@ -140,6 +136,9 @@ class KeyedTable:
         version = (folders[-1][0] + 1) if folders else 1
         target = f"{self.root}/v={version:06d}"
         merged.write.mode("errorifexists").parquet(target)
-        fs, jvm = self._fs()
-        fs.create(jvm.org.apache.hadoop.fs.Path(target, "_COMMITTED"), True).close()
+        from indicator_mart.session import filesystem_for
+
+        filesystem, base = filesystem_for(target)
+        with filesystem.open_output_stream(f"{base}/_COMMITTED") as out:
+            out.write(b"")
         return version

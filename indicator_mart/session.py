@@ -79,8 +79,14 @@ def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
-def makedirs(path: str) -> None:
-    os.makedirs(local_path(path), exist_ok=True)
+def filesystem_for(root: str):
+    """A pyarrow file system and base path for ``root`` (local, ``file:``, or any URI pyarrow supports)."""
+    from pyarrow import fs
+
+    if is_local_path(root):
+        return fs.LocalFileSystem(), local_path(root).rstrip("/")
+    filesystem, base = fs.FileSystem.from_uri(root)
+    return filesystem, base.rstrip("/")
 
 
 def _package_zip() -> bytes:
@@ -109,17 +115,13 @@ def ensure_importable(spark: SparkSession) -> None:
     folder through the cluster's file system, then added to the job.
     """
     sc = spark.sparkContext
-    if getattr(sc, "_indicator_mart_shipped", False):
+    if getattr(sc, "indicator_mart_shipped", False):
         return
     root = ensure_checkpoint_dir(spark).rstrip("/")
-    target = f"{root}/indicator_mart-{uuid.uuid4().hex[:8]}.zip"
-    jvm = sc._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
-    out = fs.create(path, False)
-    try:
-        out.write(bytearray(_package_zip()))
-    finally:
-        out.close()
-    sc.addPyFile(target)
-    sc._indicator_mart_shipped = True
+    name = f"indicator_mart-{uuid.uuid4().hex[:8]}.zip"
+    filesystem, base = filesystem_for(root)
+    filesystem.create_dir(base, recursive=True)
+    with filesystem.open_output_stream(f"{base}/{name}") as out:
+        out.write(_package_zip())
+    sc.addPyFile(f"{root}/{name}")
+    sc.indicator_mart_shipped = True

@@ -24,14 +24,9 @@ FORMAT_NAME = "indicator_page_files"
 
 
 def _filesystem(root: str):
-    from pyarrow import fs
-
-    from indicator_mart.session import is_local_path, local_path
+    from indicator_mart.session import filesystem_for
 
-    if is_local_path(root):
-        return fs.LocalFileSystem(), local_path(root).rstrip("/")
-    filesystem, base = fs.FileSystem.from_uri(root)
-    return filesystem, base.rstrip("/")
+    return filesystem_for(root)
 
 
 def write_file(filesystem, path: str, data: bytes) -> None:
