@@ -166,7 +166,7 @@ def page_ingest(pages_stream: DataFrame, manifests: DataFrame, registry: DataFra
     quarantine_sink = BatchFolderSink(f"{root}/quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        elements = page_scan.page_elements(batch).persist()
+        elements = page_scan.page_records(batch).persist()
         try:
             per_page = elements.groupBy("dataset_id", "snapshot_id", "page_name").agg(
                 F.count_if(F.col("status") == "ok").alias("ok_records"),
