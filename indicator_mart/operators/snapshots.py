@@ -165,16 +165,24 @@ def landed_snapshot_summary(records: DataFrame) -> DataFrame:
 def stopped_extracts(records: DataFrame, page_files: DataFrame, manifests: DataFrame) -> DataFrame:
     """Landed snapshots with no manifest: extracts that stopped before committing.
 
-    ``newer_than_latest`` says whether a restart would see the stopped extract
-    as newer than the dataset's last good one (NULL without any manifest).
+    Rows of committed snapshots are removed first (an anti-join against the
+    small manifest table), so only the few stopped snapshots are aggregated,
+    not the whole landed history.  ``newer_than_latest`` says whether a
+    restart would see the stopped extract as newer than the dataset's last
+    good one (NULL without any manifest).
     """
-    from_records = landed_snapshot_summary(records).select(
+    committed = manifests.where(F.col("extract_timestamp").isNotNull()).select(
+        "dataset_id", F.col("extract_timestamp").alias("snapshot_id")
+    )
+    stopped_records = records.join(committed, list(SNAPSHOT), "left_anti")
+    stopped_pages = page_files.select(*SNAPSHOT, "page_name").join(committed, list(SNAPSHOT), "left_anti")
+    from_records = landed_snapshot_summary(stopped_records).select(
         *SNAPSHOT,
         F.lit("records").alias("source"),
         F.col("pages").alias("pages_present"),
         F.col("records").alias("records_present"),
     )
-    from_pages = page_files.groupBy(*SNAPSHOT).agg(
+    from_pages = stopped_pages.groupBy(*SNAPSHOT).agg(
         F.count_distinct("page_name").cast("int").alias("pages_present")
     ).select(
         *SNAPSHOT,
@@ -182,11 +190,7 @@ def stopped_extracts(records: DataFrame, page_files: DataFrame, manifests: DataF
         "pages_present",
         F.lit(None).cast("bigint").alias("records_present"),
     )
-    landed = from_records.unionByName(from_pages)
-    committed = manifests.where(F.col("extract_timestamp").isNotNull()).select(
-        "dataset_id", F.col("extract_timestamp").alias("snapshot_id")
-    )
-    stopped = landed.join(committed, list(SNAPSHOT), "left_anti")
+    stopped = from_records.unionByName(from_pages)
     newest = manifests.groupBy("dataset_id").agg(F.max("extract_timestamp").alias("_newest"))
     return stopped.join(newest, "dataset_id", "left").select(
         *SNAPSHOT,
