@@ -207,7 +207,7 @@ def manifest_reconcile(records: DataFrame, manifests: DataFrame) -> DataFrame:
     Only manifests whose snapshot has landed records are reported.  Page lists
     are compared name by name: listed but absent, landed but unlisted.
     """
-    pages = landed_page_summary(records)
+    pages = landed_page_summary(manifest_backed_records(records, manifests))
     snaps = pages.groupBy(*SNAPSHOT).agg(
         F.sum("records").alias("landed_records"),
         (F.sum("rows") - F.sum("records")).alias("repeated_rows"),
