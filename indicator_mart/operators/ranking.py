@@ -30,6 +30,22 @@ from indicator_mart.session import reliable_checkpoint
 
 _ID_BITS = 33  # monotonically_increasing_id keeps the record index in the low 33 bits
 
+# Small side tables (per partition, per slice) are broadcast only up to this many rows.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``limit`` rows, else ``df`` unchanged (a normal join).
+
+    For side tables whose size is bounded by partitions or slices but that
+    the planner cannot estimate (they derive from checkpoints): joining the
+    big side to them by shuffle would send all rows of a slice to one task.
+    The check runs one small job on the side table.
+    """
+    if df.limit(limit + 1).count() <= limit:
+        return F.broadcast(df)
+    return df
+
 
 def global_positions(
     df: DataFrame,
@@ -62,7 +78,7 @@ def global_positions(
     offsets = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
 
     renamed = [F.col("_part").alias("_o_part")] + [F.col(g).alias(f"_o_g{i}") for i, g in enumerate(groups)]
-    offsets = offsets.select(*renamed, "_offset", "_first")
+    offsets = bounded_broadcast(offsets.select(*renamed, "_offset", "_first"))
     cond = F.col("_part") == F.col("_o_part")
     for i, g in enumerate(groups):
         cond = cond & F.col(g).eqNullSafe(F.col(f"_o_g{i}"))
@@ -99,7 +115,7 @@ def cumulative_weights(
     earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_w").over(earlier), F.lit(0))).drop("_w")
     renamed = [F.col("_part").alias("_o_part")] + [F.col(g).alias(f"_o_g{i}") for i, g in enumerate(groups)]
-    offsets = offsets.select(*renamed, "_offset")
+    offsets = bounded_broadcast(offsets.select(*renamed, "_offset"))
 
     inside = Window.partitionBy("_part", *groups).orderBy("_row_id").rowsBetween(Window.unboundedPreceding, -1)
     local = tagged.withColumn("_local_before", F.coalesce(F.sum(weight).over(inside), F.lit(0)))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from indicator_mart.config import SLICE_KEYS
 from indicator_mart.functions.text import area_label, format_count, format_percent
-from indicator_mart.operators.ranking import cumulative_weights, global_positions
+from indicator_mart.operators.ranking import bounded_broadcast, cumulative_weights, global_positions
 
 SLICE_COLUMNS = ("locationid", "locationname", "stateabbr", "statedesc", "totalpopulation", "data_value")
 
@@ -146,7 +146,8 @@ def exact_percentiles(
     for name in names:
         i = F.col(f"_i_{name}")
         wanted = wanted | covers(i) | covers(i + 1)
-    near = null_safe_join(covered, targets, keys).where(wanted)
+    # One target row per slice: broadcast (size checked) so histogram rows are not shuffled by slice.
+    near = null_safe_join(covered, bounded_broadcast(targets), keys).where(wanted)
     picks = []
     for name in names:
         i = F.col(f"_i_{name}")
@@ -227,7 +228,8 @@ def map_layer(intermediate: DataFrame, boundaries: DataFrame, ranges: DataFrame
     )
     shapes = boundaries.select("locationid", "geometry")
     drawn = valid.join(shapes, "locationid", "inner")
-    with_range = null_safe_join(drawn, ranges.select(*keys, "p05", "p95"), keys, "left")
+    # One range row per slice: broadcast (size checked) so map rows are not shuffled by slice.
+    with_range = null_safe_join(drawn, bounded_broadcast(ranges.select(*keys, "p05", "p95")), keys, "left")
     color = F.least(F.greatest(F.col("data_value"), F.col("p05")), F.col("p95"))
     return with_range.select(
         *keys, "locationid", "locationname", "stateabbr", "totalpopulation", "data_value",
