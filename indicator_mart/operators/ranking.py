@@ -31,20 +31,22 @@ from indicator_mart.session import reliable_checkpoint
 _ID_BITS = 33  # monotonically_increasing_id keeps the record index in the low 33 bits
 
 # Small side tables (per partition, per slice) are broadcast only up to this many rows.
-BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``limit`` rows, else ``df`` unchanged (a normal join).
+    """A broadcast copy of ``df`` when it has at most ``limit`` rows, else ``df`` unchanged.
 
     For side tables whose size is bounded by partitions or slices but that
     the planner cannot estimate (they derive from checkpoints): joining the
     big side to them by shuffle would send all rows of a slice to one task.
-    The check runs one small job on the side table.
+    A table that passes the check is computed once, here, and broadcast as a
+    local relation, so the main plan does not compute it again.
     """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
 def global_positions(
