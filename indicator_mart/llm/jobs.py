@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicator_mart.llm import ball_tree, cross_polytope, mixing, packing, secret_scan, simhash, token_files
+from indicator_mart.llm import ball_tree, cross_polytope, mixing, packing, pseudonyms, repeats, secret_scan, simhash, token_files, toxicity
 from indicator_mart.session import shared_work_dir
 from indicator_mart.sources.tables import read_table
 
@@ -17,6 +17,15 @@ def byte_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of each document when every 400-byte passage that occurs twice is removed: counts and a digest."""
+    cut = repeats.without_repeats(read_table(spark, root, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every piece of every document in sequences of 2048 tokens, with a checksum of its ids."""
     pieces = packing.pack_documents(read_table(spark, root, "documents"), byte_tokenizer())
@@ -31,6 +40,27 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", "taken")
 
 
+def held_out() -> Column:
+    """Documents whose labels nothing may be learned from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's probability of being toxic, learned from two thirds of the labels."""
+    scores = toxicity.score_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"), ~held_out())
+    predicted = (F.col("score") >= 0.7).cast("int")
+    return scores.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def pseudonymous_documents(spark: SparkSession, root: str, secret: str = "example key") -> DataFrame:
+    """Every document with personal data replaced by pseudonyms, and how many of each kind it had."""
+    docs = read_table(spark, root, "documents")
+    changed = docs.select("doc_id", pseudonyms.pseudonymised(spark, F.col("text"), secret).alias("new"))
+    count = lambda kind: F.size(F.filter("new.kinds", lambda k: k == kind))
+    counts = [count(kind).alias(f"n_{kind}") for kind in pseudonyms.KINDS]
+    return changed.select("doc_id", "new.text", *counts)
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest document of its group."""
     return simhash.simhash_groups(read_table(spark, root, "documents"))

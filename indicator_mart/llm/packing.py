@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from indicator_mart.llm.texts import id_and_text, slices, text_or_empty
-from indicator_mart.llm.tokens import Encoder, read_tokenizer
+from indicator_mart.llm.tokens import encoder_for, read_tokenizer
 from indicator_mart.session import ensure_importable
 
 Piece = tuple[int, int, bytes, int]  # document key, first token, ids, tokens in the document
@@ -124,7 +124,7 @@ def pack_documents(
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer.value)
+        encoder = encoder_for(tokenizer.value)
         packer = SumOfSquaresPacker(capacity, TaskContext.get().partitionId() << 33)
         key_type = None
         for batch in batches:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicator_mart.llm.texts import id_and_text, slices, text_or_empty
-from indicator_mart.llm.tokens import Encoder, read_tokenizer
+from indicator_mart.llm.tokens import encoder_for, read_tokenizer
 from indicator_mart.session import ensure_importable, filesystem_for, shared_work_dir
 from indicator_mart.sources.page_sink import write_file
 
@@ -111,7 +111,7 @@ def write_token_files(
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = Encoder(tokenizer.value), TaskContext.get().partitionId()
+        encoder, part = encoder_for(tokenizer.value), TaskContext.get().partitionId()
         filesystem, base = filesystem_for(folder)
         number, keys, parts, held = 0, [], [], 0
 

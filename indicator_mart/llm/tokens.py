@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import json
 import re
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import SparkSession
 
 _JOINT = "\r"
+_POINTS = ".,;:!?"
 _INNER_BLANK = re.compile(r"\s (?!\S)")
 
 
@@ -25,15 +27,22 @@ def read_tokenizer(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(file.read())
 
 
+@lru_cache(maxsize=1)
+def encoder_for(tokenizer_json: str) -> Encoder:
+    """This process's encoder; it keeps its words from task to task."""
+    return Encoder(tokenizer_json)
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, remembering up to ``remembered`` words."""
 
-    def __init__(self, tokenizer_json: str, remembered: int = 600_000):
+    def __init__(self, tokenizer_json: str, remembered: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.remembered = remembered
         self.words: dict[str, bytes] = {}
+        self.points: dict[str, bytes] = {}
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         settings = json.loads(tokenizer_json)
         split = settings.get("pre_tokenizer") or {}
@@ -53,8 +62,19 @@ class Encoder:
     def _whole(self, text: str) -> bytes:
         return np.array(self._ids([text])[0], dtype="<u4").tobytes()
 
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of words not met before, many to one call: joined by a character that is always a token of its own."""
+    def _new(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of words not met before.  Points after letters are tokens apart, so such a word is looked up without them."""
+        bare = {w: core for w in words if (core := w.rstrip(_POINTS)) != w and core.isalpha()}
+        learned = self._encoded([w for w in (words - bare.keys()) | set(bare.values()) if w not in self.words])
+        for word, core in bare.items():
+            points = word[len(core) :]
+            if points not in self.points:
+                self.points[points] = self._whole(points)
+            learned[word] = (learned.get(core) or self.words[core]) + self.points[points]
+        return learned
+
+    def _encoded(self, words: list[str]) -> dict[str, bytes]:
+        """Many words to one call: joined by a character that is always a token of its own."""
         joined = [w for w in words if _JOINT not in w and w.strip() == w and w]
         learned = {w: self._whole(" " + w) for w in set(words).difference(joined)}
         for i in range(0, len(joined), 2000):
@@ -83,7 +103,7 @@ class Encoder:
             split.append([first, *rest])
             seen.update(rest)
         known = self.words
-        new = self._learn([w for w in seen if w not in known])
+        new = self._new(seen.difference(known))
         if len(known) + len(new) <= self.remembered:
             known.update(new)
         else:
