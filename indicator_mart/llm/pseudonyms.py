@@ -111,7 +111,7 @@ def _change_phone(found: str, key: bytes) -> str | None:
     code = re.match(r"\+\d{1,3}(?=[ .(-])", found)
     head, rest = (code[0], found[code.end() :]) if code else ("", found)
     digits = "".join(filter(str.isdigit, rest))
-    if not 7 <= len(digits) <= 14:
+    if not (7 if code else 9) <= len(digits) <= 14:
         return None
     return head + _refill(rest, _recode(digits, _key(key, head), lambda _: True))
 

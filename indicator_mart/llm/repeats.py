@@ -117,7 +117,7 @@ class SuffixArrays:
 
     def candidates(self) -> DataFrame:
         """All entries whose beginning occurs twice."""
-        twice = self.spark.read.parquet(*self.twice).distinct()
+        twice = self.spark.read.parquet(*self.twice)
         return self.spark.read.parquet(*(path for _, path in self.levels)).join(twice, "beginning", "left_semi")
 
 

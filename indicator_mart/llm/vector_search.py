@@ -58,7 +58,7 @@ def search_blocks(
     same = Window.partitionBy("vector").orderBy("vec_id")
     few = vectors.withColumn("place", F.row_number().over(same)).where(F.col("place") <= keep)
     few = reliable_checkpoint(few.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
-    queries = vectors.where(is_query).select(F.col("vec_id").alias("query_id"), "vector")
+    queries = vectors.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("asked"))
     shards = max(1, math.ceil(few.count() / shard_rows))
     blocks = max(1, math.ceil(queries.count() / block_rows))
     few = few.withColumn("least", F.col("ids")[0]).withColumn("shard", F.pmod(F.xxhash64("least"), F.lit(shards)))
@@ -69,7 +69,7 @@ def search_blocks(
             return pa.table({"query_id": pa.array([], pa.int64()), "ids": pa.array([], pa.list_(pa.int64())), "score": pa.array([], kind)})
         here = here.take(np.argsort(here.column("least").to_numpy()))  # earlier rows have smaller ids
         worst = asked.column("worst").to_numpy().astype(float)
-        q, v, score = find(_matrix(here, "vector"), _matrix(asked, "vector"), keep, worst)
+        q, v, score = find(_matrix(here, "vector"), _matrix(asked, "asked"), keep, worst)
         return pa.table({"query_id": asked.column("query_id").take(q), "ids": here.column("ids").take(v).cast(pa.list_(pa.int64())), "score": pa.array(score, kind)})
 
     kind = pa.int64() if score_type == "bigint" else pa.float64()
@@ -83,7 +83,7 @@ def search_blocks(
         first = reliable_checkpoint(run(0, 0, queries))
         reached = F.min("score") if largest else F.max("score")
         worst = first.groupBy("query_id").agg(F.count(F.lit(1)).alias("n"), reached.alias("reached")).where(F.col("n") >= keep)
-        told = queries.drop("worst").join(worst, "query_id", "left").select("query_id", "vector", "block", F.col("reached").cast("double").alias("worst"))
+        told = queries.drop("worst").join(worst, "query_id", "left").select("query_id", "asked", "block", F.col("reached").cast("double").alias("worst"))
         found = first.unionByName(run(1, shards - 1, told))
     else:
         found = run(0, shards - 1, queries)
