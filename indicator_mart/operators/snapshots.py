@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicator_mart.config import NATURAL_KEY, PROVENANCE, RECORD_FIELDS
+from indicator_mart.session import reliable_checkpoint
 
 SNAPSHOT = ("dataset_id", "snapshot_id")
 
@@ -65,53 +66,26 @@ def dedupe_landed(records: DataFrame, fields: Sequence[str] = RECORD_FIELDS) ->
     twice), so a ``distinct`` over this fixed projection removes exactly the
     copies.  It is a hash aggregate with map-side combine, so even a page
     landed many times reaches the shuffle as at most one copy per map task.
-    Because every column is a grouping key, the optimizer cannot prune
-    columns below it, and plans that branch on the result (dimension and
-    facts) share one exchange instead of deduplicating twice.
+    Every column is a grouping key, which the optimizer cannot prune, so a
+    caller names the ``fields`` it needs.  Plans that branch on the result
+    (dimension and facts) share one exchange.
     """
     return records.select(*PROVENANCE, *fields).distinct()
 
 
-# Up to this many chosen snapshots are pinned as literals: an IN filter for the scan
-# and a broadcast list for the exact semi-join.
-SCAN_FILTER_LIMIT = 10_000
+def latest_raw_records(
+    records: DataFrame, manifests: DataFrame, registry: DataFrame, fields: Sequence[str] = RECORD_FIELDS
+) -> DataFrame:
+    """The raw rows of each registered dataset's newest manifest-backed snapshot, each once.
 
-
-def pin_chosen_snapshots(chosen: DataFrame, limit: int = SCAN_FILTER_LIMIT) -> tuple[object, DataFrame]:
-    """Turn the chosen (dataset_id, snapshot_id) pairs into a scan predicate and a small literal table.
-
-    Landed records accumulate every weekly snapshot, so reading only the
-    newest one is mostly a matter of not reading the others.  The chosen
-    snapshots are one row per registered dataset; when there are at most
-    ``limit`` of them they are fetched once, their ids become an ``IN`` filter
-    that Parquet uses to skip files and row groups of other snapshots, and
-    the pairs become a broadcast table of proven size for the semi-join (so
-    the manifests are not aggregated again inside the main plan).  Beyond the
-    limit there is no scan filter and the pairs stay a distributed join side.
+    Landed records hold every weekly snapshot.  The oldest and newest of the
+    chosen snapshot ids bound the scan, so Parquet skips files and row groups
+    outside them; the semi-join keeps exactly the chosen ones.
     """
-    pairs = chosen.select("dataset_id", "snapshot_id").distinct().limit(limit + 1).collect()
-    if len(pairs) > limit:
-        return None, chosen.select("dataset_id", "snapshot_id")
-    spark = chosen.sparkSession
-    literal = spark.createDataFrame([tuple(p) for p in pairs], "dataset_id string, snapshot_id string")
-    predicate = F.col("snapshot_id").isin(sorted({p[1] for p in pairs}))
-    return predicate, F.broadcast(literal)
-
-
-def chosen_snapshot_filter(chosen: DataFrame, limit: int = SCAN_FILTER_LIMIT):
-    """The scan predicate of ``pin_chosen_snapshots`` alone (None beyond the limit)."""
-    return pin_chosen_snapshots(chosen, limit)[0]
-
-
-def latest_raw_records(records: DataFrame, manifests: DataFrame, registry: DataFrame) -> DataFrame:
-    """The raw rows of each registered dataset's newest manifest-backed snapshot, each once."""
-    latest = latest_snapshots(manifests, registry).select(
-        "dataset_id", F.col("extract_timestamp").alias("snapshot_id")
-    )
-    predicate, chosen = pin_chosen_snapshots(latest)
-    if predicate is not None:
-        records = records.where(predicate)
-    return dedupe_landed(records.join(chosen, list(SNAPSHOT), "left_semi"))
+    chosen = latest_snapshots(manifests, registry).select("dataset_id", F.col("extract_timestamp").alias("snapshot_id"))
+    first, last = chosen.agg(F.min("snapshot_id"), F.max("snapshot_id")).first()
+    recent = records.where(F.col("snapshot_id").between(first, last))
+    return dedupe_landed(recent.join(chosen, list(SNAPSHOT), "left_semi"), fields)
 
 
 def manifest_backed_records(records: DataFrame, manifests: DataFrame) -> DataFrame:
@@ -269,10 +243,9 @@ def snapshot_revisions(records: DataFrame, manifests: DataFrame, key: Sequence[s
     One aggregation keyed by (dataset, key): for each side the record with the
     greatest (page_name, record_no) wins; values compare NULL-safely as text.
     """
-    roles = two_newest_snapshots(records, manifests)
-    predicate = chosen_snapshot_filter(roles)
-    scanned = records if predicate is None else records.where(predicate)
-    rows = scanned.where(_key_not_null(key)).join(roles, list(SNAPSHOT), "inner")
+    roles = reliable_checkpoint(two_newest_snapshots(records, manifests))
+    first, last = roles.agg(F.min("snapshot_id"), F.max("snapshot_id")).first()
+    rows = records.where(F.col("snapshot_id").between(first, last)).where(_key_not_null(key)).join(roles, list(SNAPSHOT), "inner")
     order = F.struct("page_name", "record_no")
 
     def side(role: str):

@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from indicator_mart.config import RECORD_FIELDS
 from indicator_mart.operators import modeling, snapshots, staging
 from indicator_mart.session import reliable_checkpoint
 from indicator_mart.sources.tables import Landed
@@ -23,6 +24,7 @@ class Layers:
     spark: SparkSession
     root: str
     pin: tuple[str, ...] = ()
+    fields: tuple[str, ...] = RECORD_FIELDS  # raw fields to read; the others are NULL in every layer
     _cache: dict = field(default_factory=dict)
 
     @property
@@ -38,7 +40,7 @@ class Layers:
     @property
     def raw(self) -> DataFrame:
         t = self.landed
-        return snapshots.latest_raw_records(t.records, t.manifests, t.registry)
+        return snapshots.latest_raw_records(t.records, t.manifests, t.registry, self.fields)
 
     @property
     def staging(self) -> DataFrame:

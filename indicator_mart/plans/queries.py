@@ -32,6 +32,11 @@ DEFAULT_LABEL = "Diagnosed diabetes"
 TOP_N = 20
 FRESHNESS_AS_OF = datetime(2026, 12, 20, 0, 0, 0, tzinfo=timezone.utc)
 
+# Raw fields behind the reports: what names an area, what makes a fact, and their values.
+AREA_FIELDS = ("locationid", "locationname", "stateabbr", "statedesc")
+FACT_FIELDS = (*AREA_FIELDS, "year", "measureid", "datavaluetypeid")
+VALUE_FIELDS = (*FACT_FIELDS, "data_value")
+
 
 # --- snapshots ---------------------------------------------------------------
 
@@ -77,7 +82,7 @@ def build_staging(spark: SparkSession, root: str) -> DataFrame:
 
 
 def area_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return modeling.area_dimension(Layers(spark, root).staging)
+    return modeling.area_dimension(Layers(spark, root, fields=(*AREA_FIELDS, "totalpopulation", "totalpop18plus")).staging)
 
 
 def build_intermediate(spark: SparkSession, root: str) -> DataFrame:
@@ -85,16 +90,20 @@ def build_intermediate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dimension_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return modeling.dimension_name_conflicts(Layers(spark, root).staging)
+    return modeling.dimension_name_conflicts(Layers(spark, root, fields=FACT_FIELDS).staging)
 
 
 def build_area_mart(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).mart
+    """Store the mart in display order and return the stored table."""
+    mart = Layers(spark, root, fields=(*VALUE_FIELDS, "totalpopulation", "totalpop18plus")).mart
+    folder = shared_work_dir(spark, "mart")
+    mart.orderBy(*(F.col(c).asc_nulls_last() for c in ("stateabbr", "locationname", "locationid", "year"))).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def sort_mart(spark: SparkSession, root: str) -> DataFrame:
     """The mart in display order (state code, area name, id, year) with positions."""
-    mart = Layers(spark, root).mart.select("year", "locationid", "stateabbr", "locationname")
+    mart = Layers(spark, root, fields=VALUE_FIELDS).mart.select("year", "locationid", "stateabbr", "locationname")
     order = [F.col(c).asc_nulls_last() for c in ("stateabbr", "locationname", "locationid", "year")]
     return global_positions(mart, order).select("year", "locationid", "stateabbr", "locationname", "position")
 
@@ -102,7 +111,7 @@ def sort_mart(spark: SparkSession, root: str) -> DataFrame:
 # --- checks ------------------------------------------------------------------
 
 def check_value_range(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_value_range(Layers(spark, root).staging)
+    return quality.check_value_range(Layers(spark, root, fields=VALUE_FIELDS).staging)
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -111,11 +120,11 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_accepted_values(Layers(spark, root).staging)
+    return quality.check_accepted_values(Layers(spark, root, fields=("stateabbr", "category", "datavaluetypeid")).staging)
 
 
 def check_unique_key(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_unique_key(Layers(spark, root).staging)
+    return quality.check_unique_key(Layers(spark, root, fields=FACT_FIELDS).staging)
 
 
 def check_suite(spark: SparkSession, root: str) -> DataFrame:
@@ -126,7 +135,7 @@ def check_suite(spark: SparkSession, root: str) -> DataFrame:
 # --- reporting ---------------------------------------------------------------
 
 def distinct_years(spark: SparkSession, root: str) -> DataFrame:
-    return slices.distinct_years(Layers(spark, root).intermediate)
+    return slices.distinct_years(Layers(spark, root, fields=FACT_FIELDS).intermediate)
 
 
 def measure_slice(spark: SparkSession, root: str) -> DataFrame:
@@ -139,51 +148,51 @@ def label_slice(spark: SparkSession, root: str) -> DataFrame:
 
 
 def slice_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return slices.slice_kpis(Layers(spark, root).intermediate)
+    return slices.slice_kpis(Layers(spark, root, fields=VALUE_FIELDS).intermediate)
 
 
 def slice_kpi_text(spark: SparkSession, root: str) -> DataFrame:
-    return slices.slice_kpi_text(slices.slice_kpis(Layers(spark, root).intermediate))
+    return slices.slice_kpi_text(slices.slice_kpis(Layers(spark, root, fields=VALUE_FIELDS).intermediate))
 
 
 def slice_percentile_range(spark: SparkSession, root: str) -> DataFrame:
-    return slices.exact_percentiles(Layers(spark, root, pin=("intermediate",)).intermediate)
+    return slices.exact_percentiles(Layers(spark, root, pin=("intermediate",), fields=VALUE_FIELDS).intermediate)
 
 
 def approx_percentile_range(spark: SparkSession, root: str) -> DataFrame:
-    return slices.approx_percentiles(Layers(spark, root).intermediate)
+    return slices.approx_percentiles(Layers(spark, root, fields=VALUE_FIELDS).intermediate)
 
 
 def ranked_slice(spark: SparkSession, root: str) -> DataFrame:
-    return slices.ranked_slice(Layers(spark, root).intermediate)
+    return slices.ranked_slice(Layers(spark, root, fields=VALUE_FIELDS).intermediate)
 
 
 def top_areas_per_slice(spark: SparkSession, root: str) -> DataFrame:
-    return slices.top_per_slice(Layers(spark, root).intermediate, TOP_N)
+    return slices.top_per_slice(Layers(spark, root, fields=VALUE_FIELDS).intermediate, TOP_N)
 
 
 def map_layer(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root, pin=("intermediate",))
+    layers = Layers(spark, root, pin=("intermediate",), fields=(*VALUE_FIELDS, "totalpopulation", "totalpop18plus"))
     return slices.map_layer(layers.intermediate, layers.landed.boundaries)
 
 
 def map_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, fields=VALUE_FIELDS)
     return slices.map_coverage_gaps(layers.intermediate, layers.landed.boundaries)
 
 
 def dashboard_all_slices(spark: SparkSession, root: str) -> DataFrame:
-    return slices.dashboard_all_slices(Layers(spark, root, pin=("intermediate",)).intermediate)
+    return slices.dashboard_all_slices(Layers(spark, root, pin=("intermediate",), fields=VALUE_FIELDS).intermediate)
 
 
 def category_measures(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, fields=VALUE_FIELDS)
     return slices.category_measures(layers.intermediate, layers.landed.catalog)
 
 
 def top_diabetes_areas(spark: SparkSession, root: str) -> DataFrame:
     """The leading areas of the default dashboard view (2023, diabetes)."""
-    top = slices.top_per_slice(Layers(spark, root).intermediate, TOP_N)
+    top = slices.top_per_slice(Layers(spark, root, fields=VALUE_FIELDS).intermediate, TOP_N)
     return top.where((F.col("year") == DEFAULT_YEAR) & (F.col("measureid") == DEFAULT_MEASURE))
 
 
@@ -195,7 +204,10 @@ def json_scan_fixed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def json_scan_tolerant(spark: SparkSession, root: str) -> DataFrame:
-    scanned = page_scan.scan_tolerant(Landed(spark, root).page_files)
+    """All elements of all pages with their status; what is no record is also written to a quarantine folder."""
+    pages = Landed(spark, root).page_files
+    page_scan.rejects(page_scan.page_records(pages, ())).write.parquet(shared_work_dir(spark, "page-quarantine"))
+    scanned = page_scan.scan_tolerant(pages)
     return scanned.select(
         "dataset_id", "snapshot_id", "page_name", "element_no", "status",
         "locationid", "year", "measureid", "datavaluetypeid", "data_value",
@@ -203,22 +215,8 @@ def json_scan_tolerant(spark: SparkSession, root: str) -> DataFrame:
 
 
 def json_scan_inferred(spark: SparkSession, root: str) -> DataFrame:
-    """Land the parseable pages as files, then read them back with inferred, by-name-unioned types."""
-    pages = Landed(spark, root).page_files
-    clean = page_scan.scan_fixed(pages).select("dataset_id", "snapshot_id", "page_name").distinct()
-    files = pages.join(clean, ["dataset_id", "snapshot_id", "page_name"], "left_semi")
-    folder = shared_work_dir(spark, "pages-inferred")
-    page_sink.write_pages(files, folder)
-    scanned = page_scan.scan_files_inferred(spark, folder)
-    parts = F.split(F.col("_source_file"), "/")
-    n = F.size(parts)
-    return scanned.withColumns(
-        {
-            "dataset_id": F.element_at(parts, n - 2),
-            "snapshot_id": F.element_at(parts, n - 1),
-            "page_name": F.element_at(parts, n),
-        }
-    ).drop("_source_file")
+    """Every good record of every page with inferred types, pages unioned by key name."""
+    return page_scan.scan_inferred(Landed(spark, root).page_files, shared_work_dir(spark, "records-inferred"))
 
 
 def snapshot_manifest(spark: SparkSession, root: str) -> DataFrame:

@@ -14,21 +14,15 @@ from indicator_mart.sources.tables import Landed
 from indicator_mart.streaming import landing
 
 
-def read_table_stream(spark: SparkSession, root: str, name: str, columns: list[str], files_per_batch: int = 1) -> DataFrame:
+def read_table_stream(spark: SparkSession, root: str, name: str, columns: list[str]) -> DataFrame:
     """A landed table read as a stream of its files (schema taken from the table).
 
-    The stream watches ``root`` for files named like the table, so new files
-    landed there arrive as new batches.
+    A table is a folder of part files or a single file.  Files added to it, or
+    beside it under a name that starts alike, arrive as new batches.
     """
     landing.prefer_disk_backed_state(spark)
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(root).select(*columns).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", pattern)
-        .parquet(root)
-    )
+    files = f"{root.rstrip('/')}/{name}*.parquet"
+    return spark.readStream.schema(spark.read.parquet(files).select(*columns).schema).parquet(files)
 
 
 def stream_landed_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -91,6 +91,14 @@ def write_pages(pages: DataFrame, root: str) -> None:
     ).save()
 
 
+def exists(path: str) -> bool:
+    """Whether a file or folder is there."""
+    from pyarrow import fs
+
+    filesystem, base = _filesystem(path)
+    return filesystem.get_file_info(base).type != fs.FileType.NotFound
+
+
 def snapshot_folders_present(spark: SparkSession, root: str, snapshots: list[tuple[str, str]]) -> list[str]:
     """Which of the given (dataset_id, snapshot_id) folders already exist under ``root``."""
     filesystem, base = _filesystem(root)

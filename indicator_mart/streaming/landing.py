@@ -111,19 +111,18 @@ def landed_counts(records_stream: DataFrame, checkpoint: str, sink_root: str) ->
 
 
 def upsert_stream(records_stream: DataFrame, manifests: DataFrame, checkpoint: str, sink_root: str, key: Sequence[str] = UPSERT_KEY) -> DataFrame:
-    """The current table by natural key from a stream of landed rows (manifest-backed snapshots only)."""
+    """The current table by natural key from a stream of landed rows (manifest-backed snapshots only).
+
+    A manifest is written after its records, so the stream keeps the last row
+    of a key in every snapshot, and manifests decide when the result is read.
+    """
     spark = records_stream.sparkSession
-    done = manifests.where(F.col("extract_timestamp").isNotNull()).select(
-        "dataset_id", F.col("extract_timestamp").alias("snapshot_id")
-    ).distinct()
-    rows = records_stream.join(done, ["dataset_id", "snapshot_id"], "left_semi")
+    rows = records_stream
     for k in key:
         rows = rows.where(F.col(k).isNotNull())
-    order = F.struct("snapshot_id", "page_name", "record_no")
-    merged = rows.groupBy(*key).agg(
-        F.max_by(F.struct("data_value", "snapshot_id"), order).alias("_w"),
-        F.collect_set("snapshot_id").alias("_snapshots"),
-    )
+    version = list(dict.fromkeys([*key, "dataset_id", "snapshot_id"]))
+    place = F.struct("page_name", "record_no")
+    merged = rows.groupBy(*version).agg(F.max_by(F.struct("data_value"), place).alias("_w"), F.max(place).alias("_place"))
     sink = BatchFolderSink(sink_root)
     query = (
         merged.writeStream.outputMode("update")
@@ -133,12 +132,11 @@ def upsert_stream(records_stream: DataFrame, manifests: DataFrame, checkpoint: s
         .start()
     )
     run_to_completion(query)
-    state = latest_per_key(sink.read(spark), key)
-    return state.select(
-        *key,
-        F.col("_w.data_value").alias("data_value"),
-        F.col("_w.snapshot_id").alias("source_snapshot_id"),
-        F.size("_snapshots").cast("int").alias("versions"),
+    done = manifests.select("dataset_id", F.col("extract_timestamp").alias("snapshot_id"))
+    state = latest_per_key(sink.read(spark), version).join(done, ["dataset_id", "snapshot_id"], "left_semi")
+    newest = F.max_by(F.struct("_w.data_value", "snapshot_id"), F.struct("snapshot_id", "_place"))
+    return state.groupBy(*key).agg(newest.alias("_n"), F.count_distinct("snapshot_id").cast("int").alias("versions")).select(
+        *key, F.col("_n.data_value").alias("data_value"), F.col("_n.snapshot_id").alias("source_snapshot_id"), "versions"
     )
 
 
@@ -155,12 +153,12 @@ def counted_pages(manifests: DataFrame, registry: DataFrame) -> DataFrame:
 def page_ingest(pages_stream: DataFrame, manifests: DataFrame, registry: DataFrame, checkpoint: str, sink_root: str) -> DataFrame:
     """Per snapshot: pages counted, good records, bad elements and bad pages, from a stream of page files.
 
-    Pages of stopped extracts (no manifest) or unlisted pages never count.
-    The quarantine (bad pages and elements with position and raw text) is
-    written under ``<sink_root>/quarantine``.
+    Every page is parsed as it arrives; pages of stopped extracts (no
+    manifest) and unlisted pages are left out when the result is read, so a
+    manifest may come after its pages.  The quarantine (bad pages and elements
+    with position and raw text) is written under ``<sink_root>/quarantine``.
     """
     spark = pages_stream.sparkSession
-    listed = pages_stream.join(counted_pages(manifests, registry), ["dataset_id", "snapshot_id", "page_name"], "left_semi")
     root = sink_root.rstrip("/")
     stats_sink = BatchFolderSink(f"{root}/pages")
     quarantine_sink = BatchFolderSink(f"{root}/quarantine")
@@ -187,13 +185,14 @@ def page_ingest(pages_stream: DataFrame, manifests: DataFrame, registry: DataFra
             elements.unpersist()
 
     query = (
-        listed.writeStream.option("checkpointLocation", checkpoint)
+        pages_stream.writeStream.option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .foreachBatch(handle)
         .start()
     )
     run_to_completion(query)
-    stats = stats_sink.read(spark).dropDuplicates(["dataset_id", "snapshot_id", "page_name"])
+    page = ["dataset_id", "snapshot_id", "page_name"]
+    stats = stats_sink.read(spark).dropDuplicates(page).join(counted_pages(manifests, registry), page, "left_semi")
     return stats.groupBy("dataset_id", "snapshot_id").agg(
         F.count(F.lit(1)).cast("int").alias("pages"),
         F.sum("ok_records").alias("ok_records"),

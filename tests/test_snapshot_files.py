@@ -67,3 +67,17 @@ def test_sink_rewrites_a_file_atomically(spark, tmp_path):
     page_sink.write_pages(df, root)
     page_sink.write_pages(df, root)
     assert os.listdir(os.path.join(root, "a", "b")) == ["x.json"]
+
+
+def test_second_publish_adds_new_snapshots_and_redoes_stopped_ones(spark, tmp_path):
+    pages = spark.createDataFrame(
+        [("d", t, "page_0000.json", "[]") for t in ("t1", "t2", "t3")], "dataset_id string, snapshot_id string, page_name string, body string"
+    )
+    manifests = spark.createDataFrame(
+        [("d", t, 0, ["page_0000.json"]) for t in ("t1", "t2", "t3")], "dataset_id string, extract_timestamp string, total_records long, pages array<string>"
+    )
+    root = str(tmp_path / "pub")
+    assert snapshot_io.publish_snapshots(pages, manifests.where("extract_timestamp = 't1'"), root).count() == 1
+    page_sink.write_pages(pages.where("snapshot_id = 't2'"), f"{root}/raw")  # stopped before its manifest
+    assert {r.extract_timestamp for r in snapshot_io.publish_snapshots(pages, manifests, root).collect()} == {"t2", "t3"}
+    assert snapshot_io.publish_snapshots(pages, manifests, root).count() == 0

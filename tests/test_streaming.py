@@ -88,3 +88,16 @@ def test_late_rows_of_older_snapshots_never_replace_newer_records(spark, tmp_pat
     final = landing.upsert_stream(_stream(spark, str(landing_dir), "indicator_records", cols), t.manifests, checkpoint, sink)
     batch = upserts.upsert_by_key(t.records, t.manifests)
     assert as_multiset(final.collect()) == as_multiset(batch.select(*final.columns).collect())
+
+
+def test_records_may_arrive_before_their_manifest(spark, tmp_path):
+    columns = "dataset_id string, snapshot_id string, page_name string, record_no int, locationid string, year string, measureid string, datavaluetypeid string, data_value string"
+    rows = [("d", s, "p", 0, "01", "2023", "M", "T", v) for s, v in (("t1", "1"), ("t2", "2"))]
+    spark.createDataFrame(rows, columns).write.parquet(str(tmp_path / "landed" / "records.parquet"))
+    manifests = spark.createDataFrame([("d", "t1")], "dataset_id string, extract_timestamp string")
+    run = lambda m: landing.upsert_stream(
+        spark.readStream.schema(columns).parquet(str(tmp_path / "landed" / "records.parquet")), m, str(tmp_path / "c"), str(tmp_path / "s")
+    ).collect()
+    assert [(r.data_value, r.versions) for r in run(manifests)] == [("1", 1)]
+    later = manifests.union(spark.createDataFrame([("d", "t2")], manifests.schema))
+    assert [(r.data_value, r.source_snapshot_id, r.versions) for r in run(later)] == [("2", "t2", 2)]
