@@ -44,7 +44,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(_CHECKPOINT_CONF, None) or sc.getConf().get(_CHECKPOINT_CONF, None)
     if not configured:
-        # Only a local session gets here: a cluster names its shared folder.
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError(f"set {_CHECKPOINT_CONF} to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="indicator-mart-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
