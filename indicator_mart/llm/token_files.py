@@ -164,7 +164,9 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                         ["doc_id", "start", "n_tokens", "ids"],
                     )
 
-    spread = files.select("file", "first").repartition("file")
+    # A stated number of partitions: by size alone, Spark would join the short list of files into one task.
+    partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = files.select("file", "first").repartition(partitions)
     return spread.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 

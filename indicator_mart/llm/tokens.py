@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import json
 import re
+import string
 from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import SparkSession
 
 _JOINT = "\r"
-_POINTS = ".,;:!?"
+_POINTS = string.punctuation
 _INNER_BLANK = re.compile(r"\s (?!\S)")
 
 
@@ -34,7 +35,7 @@ def encoder_for(tokenizer_json: str) -> Encoder:
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, remembering up to ``remembered`` words."""
+    """Encodes texts to little-endian unsigned 32-bit ids, remembering about ``remembered`` words."""
 
     def __init__(self, tokenizer_json: str, remembered: int = 1_000_000):
         from tokenizers import Tokenizer
@@ -102,13 +103,12 @@ class Encoder:
             first, *rest = text.split(" ")
             split.append([first, *rest])
             seen.update(rest)
-        known = self.words
-        new = self._new(seen.difference(known))
-        if len(known) + len(new) <= self.remembered:
-            known.update(new)
-        else:
-            known = _Both(known, new)
-        get = known.__getitem__
+        new = self._new(seen.difference(self.words))
+        if len(self.words) + len(new) > self.remembered:
+            # Full: go on with the words of this call, which hold the frequent ones.
+            self.words = {w: self.words[w] for w in seen if w in self.words}
+        self.words.update(new)
+        get = self.words.__getitem__
         out = []
         for text, words in zip(texts, split, strict=True):
             if words is None:
@@ -117,14 +117,3 @@ class Encoder:
                 head = self._whole(words[0]) if words[0] else b""
                 out.append(head + b"".join(map(get, words[1:])))
         return out
-
-
-class _Both(dict):
-    """Words of this call over the remembered ones."""
-
-    def __init__(self, remembered: dict[str, bytes], new: dict[str, bytes]):
-        super().__init__(new)
-        self.remembered = remembered
-
-    def __missing__(self, word: str) -> bytes:
-        return self.remembered[word]
