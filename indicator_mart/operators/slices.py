@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from indicator_mart.config import SLICE_KEYS
 from indicator_mart.functions.text import area_label, format_count, format_percent
-from indicator_mart.operators.ranking import bounded_broadcast, cumulative_weights, global_positions
+from indicator_mart.operators.ranking import BROADCAST_ROW_LIMIT, bounded_broadcast, cumulative_weights, global_positions
 
 SLICE_COLUMNS = ("locationid", "locationname", "stateabbr", "statedesc", "totalpopulation", "data_value")
+SALTS = 64  # tasks over which a slice is spread where slices are too many to broadcast
 
 
 def is_valid(value: str = "data_value") -> Column:
@@ -42,6 +43,20 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def join_slices(rows: DataFrame, per_slice: DataFrame, keys: Sequence[str], how: str = "inner", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join one row per slice to the rows of each slice, never gathering a slice in one task.
+
+    Up to ``limit`` slices are broadcast.  Beyond, each slice's row is
+    repeated under ``SALTS`` numbers and its rows are spread over them.
+    """
+    small = bounded_broadcast(per_slice, limit)
+    if small is not per_slice:
+        return null_safe_join(rows, small, keys, how)
+    salted = per_slice.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint"))))
+    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(*(c for c in rows.columns if c not in keys)), F.lit(SALTS)))
+    return null_safe_join(spread, salted, [*keys, "_salt"], how).drop("_salt")
+
+
 def measure_slice(intermediate: DataFrame, year: int, measureid: str) -> DataFrame:
     """One year and one measure: the table behind a dashboard page."""
     return intermediate.where((F.col("year") == F.lit(year)) & (F.col("measureid") == F.lit(measureid))).select(
@@ -146,8 +161,7 @@ def exact_percentiles(
     for name in names:
         i = F.col(f"_i_{name}")
         wanted = wanted | covers(i) | covers(i + 1)
-    # One target row per slice: broadcast (size checked) so histogram rows are not shuffled by slice.
-    near = null_safe_join(covered, bounded_broadcast(targets), keys).where(wanted)
+    near = join_slices(covered, targets, keys).where(wanted)
     picks = []
     for name in names:
         i = F.col(f"_i_{name}")
@@ -228,8 +242,7 @@ def map_layer(intermediate: DataFrame, boundaries: DataFrame, ranges: DataFrame
     )
     shapes = boundaries.select("locationid", "geometry")
     drawn = valid.join(shapes, "locationid", "inner")
-    # One range row per slice: broadcast (size checked) so map rows are not shuffled by slice.
-    with_range = null_safe_join(drawn, bounded_broadcast(ranges.select(*keys, "p05", "p95")), keys, "left")
+    with_range = join_slices(drawn, ranges.select(*keys, "p05", "p95"), keys, "left")
     color = F.least(F.greatest(F.col("data_value"), F.col("p05")), F.col("p95"))
     return with_range.select(
         *keys, "locationid", "locationname", "stateabbr", "totalpopulation", "data_value",
@@ -277,3 +290,65 @@ def category_measures(intermediate: DataFrame, catalog: DataFrame) -> DataFrame:
         "category", "label", "measureid", "ordinal", "year",
         F.coalesce("valid_rows", F.lit(0).cast("bigint")).alias("valid_rows"),
     )
+
+
+def state_summary(intermediate: DataFrame, keys: Sequence[str] = (*SLICE_KEYS, "stateabbr")) -> DataFrame:
+    """Summary figures and percentiles of every slice within each state."""
+    ranges = exact_percentiles(intermediate, keys=keys).select(*keys, "p05", "p95")
+    return null_safe_join(slice_kpis(intermediate, keys), ranges, keys, "left")
+
+
+def state_adults_affected(staging: DataFrame) -> DataFrame:
+    """How many adults each measure affects per state, from crude estimates weighted by adult population.
+
+    An area counts once per year and measure, with its greatest estimate from
+    0 to 100; areas without a known adult population are left out.
+    """
+    area = ["year", "measureid", "stateabbr", "locationid"]
+    crude = staging.where((F.col("datavaluetypeid") == "CrdPrv") & F.col("locationid").isNotNull() & F.col("data_value").between(0, 100))
+    estimates = crude.groupBy(*area).agg(F.max("data_value").alias("share"))
+    adults = staging.groupBy("locationid").agg(F.max("totalpop18plus").alias("people")).where(F.col("people").isNotNull())
+    totals = estimates.join(adults, "locationid").groupBy(*area[:3]).agg(
+        F.count(F.lit(1)).alias("areas"),
+        F.sum("people").alias("adults"),
+        F.sum(F.col("people") * F.col("share") / 100).alias("adults_affected"),
+    )
+    return totals.withColumn("prevalence", F.try_divide(100 * F.col("adults_affected"), F.col("adults")))
+
+
+def measure_correlations(intermediate: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Pearson correlation of every two catalog measures over the areas that have both.
+
+    An area's value is the greatest valid one of its newest year.  Pairs are
+    formed within an area, from at most one value per measure.
+    """
+    measures = catalog.select("measureid", "ordinal")
+    valid = drop_missing_values(intermediate).where(F.col("locationid").isNotNull())
+    newest = F.max(F.struct("year", "data_value")).getField("data_value")  # NULL years sort first
+    values = valid.groupBy("locationid", "measureid").agg(newest.alias("value")).join(F.broadcast(measures), "measureid")
+    entry = F.struct("ordinal", "measureid", "value")
+    pairs = values.groupBy("locationid").agg(F.array_sort(F.collect_list(entry)).alias("m")).select(F.inline(_pairs("m")))
+    spread = F.stddev_pop("value_a") * F.stddev_pop("value_b")
+    differ = (F.min("value_a") < F.max("value_a")) & (F.min("value_b") < F.max("value_b"))
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.covar_pop("value_a", "value_b"), spread)))
+    found = pairs.groupBy("measure_a", "measure_b").agg(F.count(F.lit(1)).alias("n"), F.when(differ, bounded).alias("correlation"))
+    listed = measures.withColumn("value", F.lit(None).cast("double")).agg(F.array_sort(F.collect_list(entry)).alias("m"))
+    every = listed.select(F.inline(_pairs("m"))).select("measure_a", "measure_b")
+    return every.join(found, ["measure_a", "measure_b"], "left").select(
+        "measure_a", "measure_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("areas"), "correlation"
+    )
+
+
+def _pairs(entries: str) -> Column:
+    """Every two entries of an array of (ordinal, measureid, value), the earlier one first."""
+
+    def with_later(a: Column, i: Column) -> Column:
+        later = F.slice(entries, i + 2, F.size(entries))
+        return F.transform(
+            later,
+            lambda b: F.struct(
+                a["measureid"].alias("measure_a"), b["measureid"].alias("measure_b"), a["value"].alias("value_a"), b["value"].alias("value_b")
+            ),
+        )
+
+    return F.flatten(F.transform(entries, with_later))

@@ -10,6 +10,7 @@ freshness reference time.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,8 +67,11 @@ def snapshot_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_raw_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all snapshots into a stored table by key and return what it holds."""
     t = Landed(spark, root)
-    return upserts.upsert_by_key(t.records, t.manifests)
+    table = upserts.KeyedTable(spark, shared_work_dir(spark, "current-records"))
+    table.merge(upserts.upsert_candidates(t.records, t.manifests))
+    return table.read()
 
 
 def check_freshness(spark: SparkSession, root: str) -> DataFrame:
@@ -185,6 +189,19 @@ def dashboard_all_slices(spark: SparkSession, root: str) -> DataFrame:
     return slices.dashboard_all_slices(Layers(spark, root, pin=("intermediate",), fields=VALUE_FIELDS).intermediate)
 
 
+def slice_state_summary(spark: SparkSession, root: str) -> DataFrame:
+    return slices.state_summary(Layers(spark, root, pin=("intermediate",), fields=VALUE_FIELDS).intermediate)
+
+
+def state_adults_affected(spark: SparkSession, root: str) -> DataFrame:
+    return slices.state_adults_affected(Layers(spark, root, fields=(*VALUE_FIELDS, "totalpop18plus")).staging)
+
+
+def measure_correlations(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root, fields=VALUE_FIELDS)
+    return slices.measure_correlations(layers.intermediate, layers.landed.catalog)
+
+
 def category_measures(spark: SparkSession, root: str) -> DataFrame:
     layers = Layers(spark, root, fields=VALUE_FIELDS)
     return slices.category_measures(layers.intermediate, layers.landed.catalog)
@@ -241,6 +258,13 @@ def ingest_page_files(spark: SparkSession, root: str) -> DataFrame:
     return loading.ingest_latest_pages(t.page_files, t.manifests, t.registry, tables_root)
 
 
+def load_truncate_insert(spark: SparkSession, root: str) -> DataFrame:
+    """Load every snapshot in turn into tables that are emptied, not replaced."""
+    t = Landed(spark, root)
+    database = f"refreshed_{uuid.uuid4().hex[:12]}"  # apart from the tables of the replacing load
+    return loading.reload_history(t.records, t.manifests, t.registry, database, shared_work_dir(spark, "refreshed-tables"))
+
+
 def publish_snapshot(spark: SparkSession, root: str) -> DataFrame:
     t = Landed(spark, root)
     return snapshot_io.publish_snapshots(t.page_files, t.manifests, shared_work_dir(spark, "published"))
@@ -273,12 +297,12 @@ def extract_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_measure_slice_csv(spark: SparkSession, root: str) -> DataFrame:
-    """The default slice as the dashboard exports it: sorted, display names, CSV; returns the file read back."""
+    """The default slice as the dashboard exports it: sorted, display names, CSV; returns the files read back."""
     from indicator_mart.operators import export
 
     view = slices.measure_slice(Layers(spark, root).intermediate, DEFAULT_YEAR, DEFAULT_MEASURE)
     ordered = view.orderBy(*slices.rank_order())
     folder = f"{shared_work_dir(spark, 'exports')}/{export.export_file_name(DEFAULT_MEASURE, DEFAULT_YEAR)}"
-    export.write_csv(export.display_rename(ordered).coalesce(1), folder)
+    export.write_csv(export.display_rename(ordered), folder)
     schema = "FIPS string, County string, State string, `State Name` string, Population int, `Prevalence (%)` double"
     return export.read_csv(spark, folder, schema)
