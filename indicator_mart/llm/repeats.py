@@ -13,7 +13,8 @@ and there is about one entry for each hundred bytes.
 An entry is two numbers: the beginning of its suffix (in text order by the
 first bytes) and a hash of everything around it.  Where the surroundings occur
 twice, every passage in them does.  Where only the beginning does, the different
-surroundings are read once more and compared passage by passage.
+surroundings are read once more and compared passage by passage.  Each file of an
+array is in order; the files of a new batch follow its documents.
 """
 
 from __future__ import annotations
@@ -100,13 +101,14 @@ class SuffixArrays:
         return path
 
     def _store(self, entries: DataFrame, batches: int) -> None:
-        self.levels.append((batches, self._write(entries.repartition("beginning").sortWithinPartitions("beginning"))))
+        self.levels.append((batches, self._write(entries.sortWithinPartitions("beginning", "around"))))
 
     def add(self, docs: DataFrame) -> None:
         """Index a batch and scan it against what is there."""
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (n, one), (_, other) = self.levels.pop(), self.levels.pop()
-            self._store(self.spark.read.parquet(one, other), 2 * n)
+            # By all columns: a beginning that a third of all entries share is spread over many tasks.
+            self._store(self.spark.read.parquet(one, other).repartitionByRange("beginning", "around", "doc_id", "place"), 2 * n)
         earlier = [path for _, path in self.levels]
         self._store(suffix_entries(docs, self.passage), 1)
         seen = self.spark.read.parquet(self.levels[-1][1]).select("beginning", F.lit(1).alias("new"))
@@ -121,21 +123,36 @@ class SuffixArrays:
         return self.spark.read.parquet(*(path for _, path in self.levels)).join(twice, "beginning", "left_semi")
 
 
-def _passages_twice(texts: np.ndarray, before: np.ndarray, after: np.ndarray, passage: int) -> np.ndarray:
-    """For surroundings in rows, aligned at their entries: which passages occur in more than one row at the same place."""
-    ahead = texts.shape[1] - passage
-    powers = np.cumprod(np.full(texts.shape[1], _MIX | np.uint64(1)))
-    sums = np.zeros((len(texts), texts.shape[1] + 1), np.uint64)
-    np.cumsum((texts.astype(np.uint64) + np.uint64(1)) * _MIX * powers, axis=1, out=sums[:, 1:])
-    hashes = sums[:, passage:] - sums[:, : ahead + 1]
-    starts = np.arange(ahead + 1)
-    there = (starts >= ahead - before[:, None]) & (starts + passage <= ahead + after[:, None])
-    order = np.lexsort((hashes, ~there), axis=0)
-    sorted_hashes, sorted_there = np.take_along_axis(hashes, order, 0), np.take_along_axis(there, order, 0)
-    same = (sorted_hashes[1:] == sorted_hashes[:-1]) & sorted_there[1:]
-    twice = np.zeros(texts.shape, bool)[:, : ahead + 1]
-    np.put_along_axis(twice, order, np.pad(same, ((1, 0), (0, 0))) | np.pad(same, ((0, 1), (0, 0))), 0)
-    return twice
+def _reach(texts: np.ndarray, before: np.ndarray, after: np.ndarray, passage: int) -> tuple[np.ndarray, np.ndarray]:
+    """For surroundings in rows, aligned at their entries: where each row's first and last passage start that another row shares.
+
+    Rows without one get a first start after the last.  A few columns are hashed
+    at a time, so the memory needed is little more than the rows themselves.
+    """
+    rows, ahead = len(texts), texts.shape[1] - passage - 1
+    weights = np.cumprod(np.full(texts.shape[1], _MIX))
+    valued = lambda a, b: (texts[:, a:b].astype(np.uint64) + np.uint64(1)) * weights[a:b]
+    width = max(1, 4_000_000 // rows)
+    current = np.zeros(rows, np.uint64)
+    for a in range(0, passage, width):
+        current += valued(a, min(a + width, passage)).sum(1)
+    first, last = np.full(rows, ahead + 1), np.full(rows, -1)
+    for a in range(0, ahead + 1, width):
+        b = min(a + width, ahead + 1)
+        steps = valued(a + passage, b + passage) - valued(a, b)
+        ends = current[:, None] + np.cumsum(steps, axis=1)
+        hashes, current = ends - steps, ends[:, -1]
+        starts = np.arange(a, b)
+        there = (starts >= ahead - before[:, None]) & (starts + passage <= ahead + after[:, None])
+        order = np.lexsort((hashes, ~there), axis=0)
+        sorted_hashes, sorted_there = np.take_along_axis(hashes, order, 0), np.take_along_axis(there, order, 0)
+        same = (sorted_hashes[1:] == sorted_hashes[:-1]) & sorted_there[1:]
+        twice = np.zeros(hashes.shape, bool)
+        np.put_along_axis(twice, order, np.pad(same, ((1, 0), (0, 0))) | np.pad(same, ((0, 1), (0, 0))), 0)
+        some = twice.any(1)
+        first = np.where(some, np.minimum(first, a + twice.argmax(1)), first)
+        last = np.where(some, b - 1 - twice[:, ::-1].argmax(1), last)
+    return first, last
 
 
 def _compared(surroundings: DataFrame, passage: int) -> DataFrame:
@@ -148,16 +165,15 @@ def _compared(surroundings: DataFrame, passage: int) -> DataFrame:
         def spans() -> pa.RecordBatch:
             found = []
             if len(held) > 1:
-                texts = np.zeros((len(held), ahead + passage), np.uint8)
+                texts = np.zeros((len(held), ahead + passage + 1), np.uint8)
                 before = np.array([r["room"] >> 16 for r in held])
                 after = np.array([r["room"] & 0xFFFF for r in held])
                 for i, r in enumerate(held):
                     texts[i, ahead - before[i] : ahead + after[i]] = np.frombuffer(r["bytes"], np.uint8)
-                twice = _passages_twice(texts, before, after, passage)
-                for i in np.flatnonzero(twice.any(1)).tolist():
-                    edges = np.flatnonzero(np.diff(np.pad(twice[i], 1).astype(np.int8)))
-                    first = held[i]["place"] - ahead
-                    found += [(held[i]["doc_id"], first + a, first + b - 1 + passage) for a, b in edges.reshape(-1, 2).tolist()]
+                # Passages around one beginning all overlap there, so they cover one stretch.
+                for r, a, b in zip(held, *(x.tolist() for x in _reach(texts, before, after, passage)), strict=True):
+                    if a <= b:
+                        found.append((r["doc_id"], r["place"] - ahead + a, r["place"] - ahead + b + passage))
             columns = list(zip(*found, strict=True)) or [()] * 3
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "end"])
 
@@ -173,8 +189,44 @@ def _compared(surroundings: DataFrame, passage: int) -> DataFrame:
     return ordered.mapInArrow(compare, "doc_id bigint, start bigint, end bigint")
 
 
-def repeated_spans(arrays: SuffixArrays, docs: DataFrame) -> DataFrame:
-    """Stretches covered by passages that start anywhere else as well: doc_id, start, end (bytes, may overlap)."""
+def _counted(surroundings: DataFrame, passage: int) -> DataFrame:
+    """What ``_compared`` finds, for beginnings with more surroundings than a task should hold: passages are counted by hash."""
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in range(0, batch.num_rows, 500):
+                rows = []
+                for r in batch.slice(some, 500).to_pylist():
+                    begin = r["place"] - (r["room"] >> 16)
+                    for i in range(len(r["bytes"]) - passage + 1):
+                        digest = xxhash.xxh3_64_intdigest(r["bytes"][i : i + passage])
+                        rows.append((r["beginning"], digest - (1 << 63), r["doc_id"], r["place"], begin + i))
+                columns = list(zip(*rows, strict=True)) or [()] * 5
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["beginning", "digest", "doc_id", "place", "start"])
+
+    each = surroundings.mapInArrow(passages, "beginning bigint, digest bigint, doc_id bigint, place bigint, start bigint")
+    each = reliable_checkpoint(each)
+    twice = each.groupBy("beginning", "digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    found = each.join(twice, ["beginning", "digest"], "left_semi").groupBy("doc_id", "place")
+    return found.agg(F.min("start").alias("start"), (F.max("start") + passage).alias("end")).drop("place")
+
+
+def _surroundings(entries: DataFrame, docs: DataFrame) -> DataFrame:
+    """The entries with the bytes around them, read from the texts."""
+    wanted = entries.groupBy("doc_id").agg(F.collect_list(F.struct("beginning", "place", "room")).alias("entries"))
+    texts = docs.select(F.col("doc_id").alias("of"), F.encode("text", "UTF-8").alias("body"))
+    each = texts.join(wanted, F.col("of") == F.col("doc_id")).select("doc_id", "body", F.explode("entries").alias("e"))
+    before, after = F.shiftright("e.room", 16), F.col("e.room").bitwiseAND(0xFFFF)
+    around = F.substring("body", F.col("e.place") - before + 1, before + after)
+    return each.select("e.beginning", "doc_id", "e.place", "e.room", around.alias("bytes"))
+
+
+def repeated_spans(arrays: SuffixArrays, docs: DataFrame, task_rows: int = 100_000) -> DataFrame:
+    """Stretches covered by passages that start anywhere else as well: doc_id, start, end (bytes, may overlap).
+
+    Up to ``task_rows`` different surroundings of one beginning are compared in
+    a task; the passages of more are counted across tasks, with the same result.
+    """
     passage = arrays.passage
     found = reliable_checkpoint(arrays.candidates())
     kinds = found.groupBy("beginning", "around").agg(
@@ -185,23 +237,22 @@ def repeated_spans(arrays: SuffixArrays, docs: DataFrame) -> DataFrame:
     whole = found.join(kinds.where("n > 1").select("beginning", "around"), ["beginning", "around"], "left_semi")
     whole = whole.where(before + after >= passage).select("doc_id", (F.col("place") - before).alias("start"), (F.col("place") + after).alias("end"))
     several = kinds.groupBy("beginning").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    apart = kinds.join(several, "beginning", "left_semi").select("beginning", "one.*")
-    apart = apart.groupBy("doc_id").agg(F.collect_list(F.struct("beginning", "place", "room")).alias("entries"))
-    texts = docs.select(F.col("doc_id").alias("of"), F.encode("text", "UTF-8").alias("body"))
-    read = texts.join(apart, F.col("of") == F.col("doc_id")).select("doc_id", "body", F.explode("entries").alias("e")).select(
-        "e.beginning", "doc_id", "e.place", "e.room",
-        F.substring("body", F.col("e.place") - F.shiftright("e.room", 16) + 1, F.shiftright("e.room", 16) + F.col("e.room").bitwiseAND(0xFFFF)).alias("bytes"),
-    )
-    return whole.unionByName(_compared(read, passage))
+    of = lambda beginnings: _surroundings(kinds.join(beginnings, "beginning", "left_semi").select("beginning", "one.*"), docs)
+    spans = whole.unionByName(_compared(of(several.where(F.col("kinds") <= task_rows)), passage))
+    many = several.where(F.col("kinds") > task_rows)
+    return spans if many.isEmpty() else spans.unionByName(_counted(of(many), passage))
 
 
-def without_repeats(docs: DataFrame, passage: int = 400, batches: int = 4, key: str = "doc_id", text: str = "text") -> DataFrame:
+def without_repeats(
+    docs: DataFrame, passage: int = 400, batches: int = 4, key: str = "doc_id", text: str = "text", task_rows: int = 100_000
+) -> DataFrame:
     """One row per document: doc_id, n_bytes, spans (start, end of what goes) and kept (the bytes that stay).
 
     A byte goes if a passage of ``passage`` bytes that covers it starts
     anywhere else too, in the same document or another.  NULL reads as the
     empty text; keys are whole numbers, each on one row; an empty table gives
-    no rows.  ``batches`` is how many parts the corpus is indexed in.
+    no rows.  ``batches`` is how many parts the corpus is indexed in, and
+    ``task_rows`` how many stretches around one beginning a task compares at most.
     """
     spark = docs.sparkSession
     ensure_importable(spark)
@@ -209,7 +260,7 @@ def without_repeats(docs: DataFrame, passage: int = 400, batches: int = 4, key:
     arrays = SuffixArrays(spark, shared_work_dir(spark, "suffix-arrays"), passage)
     for batch in range(batches):
         arrays.add(rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
-    spans = repeated_spans(arrays, rows).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("found"))
+    spans = repeated_spans(arrays, rows, task_rows).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("found"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
