@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicator_mart.config import RECORD_FIELDS
-from indicator_mart.operators import loading, modeling, quality, slices, snapshot_io, snapshots, upserts
+from indicator_mart.operators import history, loading, modeling, quality, slices, snapshot_io, snapshots, upserts
 from indicator_mart.operators.ranking import global_positions
 from indicator_mart.plans.layers import Layers
 from indicator_mart.session import shared_work_dir
@@ -74,6 +74,14 @@ def upsert_raw_by_key(spark: SparkSession, root: str) -> DataFrame:
     return table.read()
 
 
+def estimate_history(spark: SparkSession, root: str) -> DataFrame:
+    """Store the estimates of all snapshots and return every version with the period in which it held."""
+    t = Landed(spark, root)
+    table = history.EstimateHistory(spark, shared_work_dir(spark, "estimate-history"))
+    table.add(history.snapshot_estimates(t.records, t.manifests))
+    return table.read()
+
+
 def check_freshness(spark: SparkSession, root: str) -> DataFrame:
     t = Landed(spark, root)
     return quality.check_freshness(t.records.select("dataset_id", "_loaded_at"), FRESHNESS_AS_OF)
