@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from indicator_mart.operators import history
+from indicator_mart.operators import history, upserts
 from indicator_mart.operators.loading import UnknownDatasetError
-from indicator_mart.plans import pipeline
+from indicator_mart.plans import pipeline, queries
 from indicator_mart.sources.tables import Landed
-from tests.helpers import data_dir
+from tests.helpers import as_multiset, data_dir
 
 SCHEMA = ("dataset_id string, snapshot_id string, page_name string, record_no int, locationid string, year string, measureid string, "
           "datavaluetypeid string, data_value string, low_confidence_limit string, high_confidence_limit string")
@@ -36,6 +36,19 @@ def test_versions_follow_changes_gaps_and_any_order_of_arrival(spark, tmp_path):
     }
 
 
+def test_versions_give_back_every_snapshot(spark):
+    root = data_dir("odd")
+    t = Landed(spark, root)
+    versions = queries.estimate_history(spark, root).withColumnRenamed("dataset_id", "of")
+    estimates = history.snapshot_estimates(t.records, t.manifests)
+    snapshots = estimates.select("dataset_id", "snapshot_id").distinct()
+    holds = (F.col("of") == F.col("dataset_id")) & (F.col("valid_from") <= F.col("snapshot_id"))
+    holds = holds & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("snapshot_id")))
+    columns = ["snapshot_id", *upserts.UPSERT_KEY, *history.ESTIMATE]
+    found = versions.join(snapshots, holds).select(*columns).collect()
+    assert found and as_multiset(found) == as_multiset(estimates.dropna(subset=list(upserts.UPSERT_KEY)).select(*columns).collect())
+
+
 def test_rollback_loads_the_oldest_snapshot(spark):
     root = data_dir("sf0.001")
     t = Landed(spark, root)
