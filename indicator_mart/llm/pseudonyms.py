@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pandas as pd
@@ -70,6 +70,18 @@ def _luhn(digits: str) -> bool:
     return digits[0] != "0" and (sum(map(int, digits[-1::-2])) + sum(d * 2 - 9 * (d > 4) for d in doubled)) % 10 == 0
 
 
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+        30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
+
 def _iban(code: str) -> bool:
     return int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
@@ -161,6 +173,12 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     ),
 }
 _PATTERNS = {kind: re.compile(pattern, re.ASCII) for kind, (pattern, _) in KINDS.items()}
+_CARD_GROUPS = re.compile(r"\d{4,}(?:[ -]\d{4,})*(?:[ -]\d+)?", re.ASCII)
+# What a part of a match must look like to be tried alone; without that, lists of small numbers would nearly always hold a "card".
+_PARTS: dict[str, Callable[[str], bool]] = {
+    "iban": lambda part: _IBAN_LENGTHS.get(part[:2], len(bare := part.replace(" ", ""))) == len(bare),
+    "card": lambda part: bool(_CARD_GROUPS.fullmatch(part)),
+}
 _DIGITS = re.compile(r"\d[\d .()/-]{4,}\d|[A-Z]{2}\d\d", re.ASCII)
 
 
@@ -169,16 +187,46 @@ def _pseudonym(kind: str, found: str, key: bytes) -> str | None:
     return KINDS[kind][1](found, hashlib.blake2b(kind.encode(), key=key, digest_size=32).digest())
 
 
+def _values(kind: str, text: str, key: bytes) -> Iterator[tuple[int, int, str]]:
+    """Start, end and pseudonym of every value of a kind.
+
+    A match may hold a neighbouring number or code as well.  Where it is not
+    valid, its parts are tried: first those with the same start, the longest
+    first, then those that start later.
+    """
+    pattern, is_part = _PATTERNS[kind], _PARTS.get(kind)
+    at = tried = 0
+    while m := pattern.search(text, at):
+        start, end = m.span()
+        new = _pseudonym(kind, m[0], key) if start >= tried or (is_part and is_part(m[0])) else None
+        if new is None and is_part:
+            tried = max(tried, end)
+            for stop in range(end - 1, start, -1):
+                if text[stop] in " -" and pattern.fullmatch(text, start, stop) and is_part(text[start:stop]):
+                    new = _pseudonym(kind, text[start:stop], key)
+                    if new is not None:
+                        end = stop
+                        break
+        if new is not None:
+            yield start, end, new
+        at = end if new is not None or not is_part else start + 1
+
+
 def pseudonymise(text: str, key: bytes) -> tuple[str, list[str]]:
     """The text with personal data replaced, and the kinds of what was found in order."""
     numbers = bool(_DIGITS.search(text))
     spans: list[tuple[int, int, str, str]] = []
-    for kind, pattern in _PATTERNS.items():
+    rest = text  # what was found is blotted out, so that later kinds look only beside it
+    for kind in KINDS:
         if numbers if kind != "email" else "@" in text:
-            for m in pattern.finditer(text):
-                new = _pseudonym(kind, m[0], key)
-                if new is not None and not any(a < m.end() and m.start() < b for a, b, _, _ in spans):
-                    spans.append((*m.span(), kind, new))
+            found = list(_values(kind, rest, key))
+            spans += [(start, end, kind, new) for start, end, new in found]
+            if found:
+                parts, at = [], 0
+                for start, end, _ in found:
+                    parts += [rest[at:start], "\0" * (end - start)]
+                    at = end
+                rest = "".join([*parts, rest[at:]])
     parts, at = [], 0
     for start, end, _, new in sorted(spans):
         parts += [text[at:start], new]
