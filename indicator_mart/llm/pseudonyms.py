@@ -120,7 +120,7 @@ def _change_iban(found: str, key: bytes) -> str | None:
 
 def _change_phone(found: str, key: bytes) -> str | None:
     """The country code stays; so do the places of blanks, dashes and brackets."""
-    code = re.match(r"\+\d{1,3}(?=[ .(-])", found)
+    code = re.match(r"\+\d{1,3}(?=[ ./(-])", found)
     head, rest = (code[0], found[code.end() :]) if code else ("", found)
     digits = "".join(filter(str.isdigit, rest))
     if not (7 if code else 9) <= len(digits) <= 14:
@@ -160,6 +160,12 @@ def _change_email(found: str, key: bytes) -> str | None:
 
 
 _FREE, _END = r"(?<![A-Za-z0-9_])", r"(?![A-Za-z0-9_]|\.\d)"
+# After a country or area code, groups of digits may have any length; other numbers need three short groups.
+_LONG_PHONE = (
+    r"(?:\+\d{1,3}[ ./-]?(?:\(\d{1,5}\)[ ./-]?)?|\(\d{2,5}\)[ ./-]?|0\d{1,4}[ .-]|0\d{2,4}/)"
+    r"\d{1,12}(?:[ ./-]\d{2,12}){0,5}"
+)
+_SHORT_PHONE = r"\d{2,4}[ .-]\d{2,4}(?:[ .-]\d{2,4}){1,4}"
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "email": (r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _change_email),
     "iban": (rf"{_FREE}[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?{_END}", _change_iban),
@@ -167,10 +173,7 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "address": (rf"(?<![\w.])\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?!\.?\w)", _change_address),
     "date": (rf"{_FREE}(?:\d{{4}}-\d\d-\d\d|\d{{1,2}}([./])\d{{1,2}}\1\d{{4}}){_END}", _change_date),
     "social": (rf"{_FREE}\d{{3}}-\d\d-\d{{4}}{_END}", _checked(_social)),
-    "phone": (
-        rf"(?<![\w+])(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ .-]?|\d{{2,4}}[ .-])\d{{2,4}}(?:[ .-]\d{{2,4}}){{1,4}}{_END}|(?<![\w+])\+\d{{8,15}}{_END}",
-        _change_phone,
-    ),
+    "phone": (rf"(?<![\w+])(?:{_LONG_PHONE}|{_SHORT_PHONE}|\+\d{{8,15}}){_END}", _change_phone),
 }
 _PATTERNS = {kind: re.compile(pattern, re.ASCII) for kind, (pattern, _) in KINDS.items()}
 _CARD_GROUPS = re.compile(r"\d{4,}(?:[ -]\d{4,})*(?:[ -]\d+)?", re.ASCII)
@@ -178,6 +181,7 @@ _CARD_GROUPS = re.compile(r"\d{4,}(?:[ -]\d{4,})*(?:[ -]\d+)?", re.ASCII)
 _PARTS: dict[str, Callable[[str], bool]] = {
     "iban": lambda part: _IBAN_LENGTHS.get(part[:2], len(bare := part.replace(" ", ""))) == len(bare),
     "card": lambda part: bool(_CARD_GROUPS.fullmatch(part)),
+    "phone": lambda part: part[0] in "+(0",
 }
 _DIGITS = re.compile(r"\d[\d .()/-]{4,}\d|[A-Z]{2}\d\d", re.ASCII)
 
