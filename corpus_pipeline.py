@@ -16,18 +16,31 @@ from indicator_mart.session import shared_work_dir
 from indicator_mart.sources.tables import read_table
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a number of each row's own, written once so that every later read sees the same numbers.
+
+    A doc_id may be NULL or repeated, so it cannot lead back to a row.
+    """
+    path = shared_work_dir(docs.sparkSession, "numbered-rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below 0.7."""
-    scores = toxicity.score_documents(docs, read_table(spark, sf_dir, "labels"), ~jobs.held_out())
-    toxic = scores.where("score >= 0.7").select(F.col("doc_id").alias("toxic_id"))
-    return docs.join(toxic, F.col("doc_id") == F.col("toxic_id"), "left_anti")
+    return docs.where(toxicity.toxicity_score(docs, read_table(spark, sf_dir, "labels"), ~jobs.held_out()) < 0.7)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every group of near copies, by SimHash over three-word shingles and 3 bits."""
-    groups = simhash.simhash_groups(docs, shingle_words=3, distance=3)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first_id"))
-    return docs.join(first, F.col("doc_id") == F.col("first_id"), "left_semi")
+    """One document of every group of near copies, by SimHash over three-word shingles and 3 bits.
+
+    It is the one with the smallest doc_id; one without a doc_id stays only where no other has any.
+    """
+    rows = number_rows(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = simhash.simhash_groups(rows.select(place.alias("place"), "text"), shingle_words=3, distance=3, key="place")
+    first = groups.where("doc_id._row = component_id._row").select(F.col("doc_id._row").alias("first_row"))
+    return rows.join(first, F.col("_row") == F.col("first_row"), "left_semi").drop("_row")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +51,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Whole documents, each as often as the mix of sources takes it (up to twice, or not at all)."""
-    mix = mixing.mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("mixed_id"), "copies")
-    rows = docs.join(mix, F.col("doc_id") == F.col("mixed_id"))
-    return rows.withColumn("mixed_id", F.explode(F.sequence(F.lit(1), "copies"))).select(*(docs[c] for c in docs.columns))
+    rows = number_rows(docs)
+    mix = mixing.mix_sources(rows, row="_row").where("copies > 0").select(F.col("row").alias("mixed_row"), "copies")
+    mixed = rows.join(mix, F.col("_row") == F.col("mixed_row"))
+    return mixed.withColumn("mixed_row", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -95,9 +95,12 @@ def mix_sources(
     key: str = "doc_id",
     text: str = "text",
     source: str = "source",
+    row: str | None = None,
 ) -> DataFrame:
     """One row per document: doc_id, size, source_size, target, taken (words), copies (whole documents).
 
+    ``row`` names a column that tells documents with the same key apart; it is returned as ``row``.
+
     ``mix_share`` is the mix's size as a share of all words.  ``copies`` is
     for mixes that keep documents whole: how often the document's middle word
     is taken.  Blocks have ``block_words`` words, or a thousandth of the mean
@@ -106,7 +109,8 @@ def mix_sources(
     in any order; an empty table gives no rows.  The same input and seed
     give the same mix.
     """
-    sized = docs.select(F.col(key).alias("doc_id"), F.col(source).alias("source"), count_words(F.col(text)).alias("size"))
+    own = [F.col(row).alias("row")] if row else []
+    sized = docs.select(F.col(key).alias("doc_id"), F.col(source).alias("source"), count_words(F.col(text)).alias("size"), *own)
     sized = reliable_checkpoint(sized)  # the texts are read once
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     mean = F.avg("source_size").over(Window.partitionBy())
@@ -115,8 +119,9 @@ def mix_sources(
     repeats = F.least(F.col("quota") * F.col("block") / F.greatest("source_size", F.lit(1)), F.lit(float(max_repeats)))
     quotas = reliable_checkpoint(quotas.withColumn("repeats", repeats)).withColumnRenamed("source", "of")
 
+    unnamed = F.when(F.col("doc_id").isNull(), F.col("size"))  # documents without a key are spread by size
     rows = sized.join(quotas, F.col("source").eqNullSafe(F.col("of"))).withColumn(
-        "shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.ceil(F.greatest("source_size", F.lit(1)) / shard_words))
+        "shard", F.pmod(F.xxhash64("doc_id", unnamed, F.lit(seed)), F.ceil(F.greatest("source_size", F.lit(1)) / shard_words))
     )
     shard = Window.partitionBy("of", "shard")
     order = shard.orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
@@ -131,4 +136,5 @@ def mix_sources(
     some = F.col("size") > 0
     taken = F.when(some, F.col("passes") * F.col("size") + before(F.col("end")) - before(F.col("end") - F.col("size"))).otherwise(0)
     copies = F.when(some, F.col("passes") + before(middle + 1) - before(middle)).otherwise(0)
-    return rows.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), copies.cast("int").alias("copies"))
+    counts = [taken.cast("long").alias("taken"), copies.cast("int").alias("copies")]
+    return rows.select("doc_id", "size", "source_size", "target", *counts, *(["row"] if row else []))

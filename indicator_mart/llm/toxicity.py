@@ -17,11 +17,11 @@ import math
 import re
 from collections.abc import Iterator
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indicator_mart.llm.texts import id_and_text, text_or_empty
+from indicator_mart.llm.texts import id_and_text
 from indicator_mart.session import ensure_importable
 
 _WORD = re.compile(r"[^\W\d_][\w@$!]*|[@$!\d][\w@$!]*[^\W\d_][\w@$!]*")
@@ -207,25 +207,33 @@ def learn_lexicon(
     return chosen, math.log(share / (1 - share))
 
 
-def score_documents(
+def toxicity_score(
     docs: DataFrame, labels: DataFrame, may_learn: Column, key: str = "doc_id", text: str = "text", label: str = "toxic"
-) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) for every document.
+) -> Column:
+    """The score (0 to 1) of the column ``text``, learned from the labels of ``docs``.
 
-    ``may_learn`` is a condition on the labels' ``doc_id``.  Scores use the text
-    alone.  A NULL or empty text scores the share of toxic labels; with no labels of both kinds every text scores alike.
-    Rows with the same key are scored each for itself; an empty table gives
-    no rows.
+    ``may_learn`` is a condition on the labels' ``doc_id``.  A NULL or empty
+    text scores the share of toxic labels; with no labels of both kinds every text scores alike.
     """
     ensure_importable(docs.sparkSession)
-    rows = id_and_text(docs, key, text)
     usable = labels.select(F.col(key).alias("doc_id"), F.col(label).alias("toxic")).where(may_learn)
-    terms, prior = learn_lexicon(rows, usable)
+    terms, prior = learn_lexicon(id_and_text(docs, key, text), usable)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         lexicon, known = Lexicon(terms), {}
-        for batch in batches:
-            scores = [score_text(t, lexicon, prior, known=known) for t in text_or_empty(batch)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
+        for texts in batches:
+            yield pd.Series([score_text(t or "", lexicon, prior, known=known) for t in texts], dtype="float64")
+
+    return score(F.col(text).cast("string"))
 
-    return rows.mapInArrow(score, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
+
+def score_documents(
+    docs: DataFrame, labels: DataFrame, may_learn: Column, key: str = "doc_id", text: str = "text", label: str = "toxic"
+) -> DataFrame:
+    """``doc_id`` and ``score`` for every document, as ``toxicity_score`` gives it.
+
+    Scores use the text alone.  Rows with the same key are scored each for
+    itself; an empty table gives no rows.
+    """
+    return docs.select(F.col(key).alias("doc_id"), toxicity_score(docs, labels, may_learn, key, text, label).alias("score"))
