@@ -2,8 +2,9 @@
 
 Each source gets a word target: its weight's share of the mix, but at most
 ``max_repeats`` times its own size, with the excess shared anew by weight.
-The mix is a whole number of equal blocks of words.  Blocks go to the sources
-with the highest quotients target / (2k - 1), and a source's quota is rounded
+The mix is a whole number of blocks of words.  Small sources have smaller
+blocks, so that they meet their targets beside large ones.  Among sources with equal
+blocks, these go to the highest quotients target / (2k - 1), and a source's quota is rounded
 to a whole number of blocks for every shard of its documents.  A shard lays
 its documents out in seeded order, cuts them into blocks and takes its quota
 evenly spaced from a seeded start; a quota beyond the shard's size is
@@ -52,13 +53,13 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], mix_share: float, m
 
 
 def apportion_blocks(targets: DataFrame) -> DataFrame:
-    """Add ``quota``: the mix in blocks of ``block`` words, dealt to the sources by highest quotients.
+    """Add ``quota``: the mix in blocks of ``block`` words, dealt by highest quotients to the sources with such blocks.
 
     Rounding every share at a slightly larger or smaller divisor gives quotas
     that are surely too low or too high, by at most one block a source on average; only the
     quotients between the two are ranked.
     """
-    everything = Window.partitionBy()
+    everything = Window.partitionBy("block")
     total, sources = F.sum("target").over(everything), F.count(F.lit(1)).over(everything)
     table = targets.withColumn("blocks", F.round(total / F.col("block"))).withColumn("share", F.col("target") / F.greatest(total, F.lit(1.0)))
     low = F.floor(F.col("share") * F.greatest(F.col("blocks") - sources / 2, F.lit(0.0)) + 0.5) - 1
@@ -67,7 +68,7 @@ def apportion_blocks(targets: DataFrame) -> DataFrame:
     table = table.withColumn("left", F.col("blocks") - F.sum("low").over(everything))
     ranked = table.withColumn("k", F.explode(F.sequence(F.col("low") + 1, F.col("high"))))
     quotient = F.col("target") / (2 * F.col("k") - 1)
-    order = Window.orderBy(quotient.desc(), F.col("source").asc_nulls_last(), "k")
+    order = everything.orderBy(quotient.desc(), F.col("source").asc_nulls_last(), "k")
     won = ((F.row_number().over(order) <= F.col("left")) & (F.col("target") > 0)).cast("long")
     return (
         ranked.withColumn("won", won)
@@ -96,6 +97,7 @@ def mix_sources(
     text: str = "text",
     source: str = "source",
     row: str | None = None,
+    least_blocks: int = 256,
 ) -> DataFrame:
     """One row per document: doc_id, size, source_size, target, taken (words), copies (whole documents).
 
@@ -103,19 +105,21 @@ def mix_sources(
 
     ``mix_share`` is the mix's size as a share of all words.  ``copies`` is
     for mixes that keep documents whole: how often the document's middle word
-    is taken.  Blocks have ``block_words`` words, or a thousandth of the mean
-    source where that is less.  A NULL or empty text has size 0 and takes
+    is taken.  Blocks have ``block_words`` words, or less: at most a thousandth of the mean
+    source, and so few that a source's target has ``least_blocks`` of them.  A NULL or empty text has size 0 and takes
     nothing; NULL is a source of its own; documents with the same key and size lie side by side
     in any order; an empty table gives no rows.  The same input and seed
     give the same mix.
     """
-    own = [F.col(row).alias("row")] if row else []
-    sized = docs.select(F.col(key).alias("doc_id"), F.col(source).alias("source"), count_words(F.col(text)).alias("size"), *own)
+    number = [F.col(row).alias("row")] if row else []
+    sized = docs.select(F.col(key).alias("doc_id"), F.col(source).alias("source"), count_words(F.col(text)).alias("size"), *number)
     sized = reliable_checkpoint(sized)  # the texts are read once
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     mean = F.avg("source_size").over(Window.partitionBy())
-    block = F.least(F.lit(block_words), F.greatest(F.lit(1), F.floor(mean / 1000))).cast("long")
-    quotas = apportion_blocks(source_targets(sizes, weights, mix_share, max_repeats).withColumn("block", block))
+    targets = source_targets(sizes, weights, mix_share, max_repeats)
+    own = F.pow(F.lit(2), F.floor(F.log2(F.col("target") / least_blocks)))  # powers of two, so that many sources share a size
+    block = F.greatest(F.lit(1), F.least(F.lit(block_words), F.floor(mean / 1000), own)).cast("long")
+    quotas = apportion_blocks(targets.withColumn("block", block))
     repeats = F.least(F.col("quota") * F.col("block") / F.greatest("source_size", F.lit(1)), F.lit(float(max_repeats)))
     quotas = reliable_checkpoint(quotas.withColumn("repeats", repeats)).withColumnRenamed("source", "of")
 
