@@ -73,7 +73,8 @@ def scan_versions(
     ``ledger`` is a folder that later scans are given again.  Spans come by
     start, then in the order of the rules.  NULL reads as the empty text;
     rows with the same key must hold the same text to be scanned once, and
-    otherwise each content is scanned; an empty table gives no rows.
+    otherwise each content is scanned; rows with a NULL key are scanned like
+    others; an empty table gives no rows.
     """
     spark = docs.sparkSession
     ensure_importable(spark)
@@ -91,6 +92,10 @@ def scan_versions(
     else:
         unseen = unseen.withColumn("rules", wanted)
     reading = texts.join(unseen, F.col("doc_id") == F.col("reader")).where(blob == F.col("blob")).select("blob", "rules", "text")
+    # Contents that no row with a key has: copies collapse before they are shuffled.
+    unnamed = texts.where("doc_id IS NULL").groupBy(blob.alias("content")).agg(F.first("text").alias("text"))
+    unnamed = unnamed.join(unseen.where("reader IS NULL"), F.col("content") == F.col("blob"))
+    reading = reading.unionByName(unnamed.select("blob", "rules", "text"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finders = {r.name: r.finder() for r in rules}

@@ -7,7 +7,8 @@ ahead of each block of a bitmap, so the place of an id's next chunk is one
 lookup away and any token can be read without decoding its neighbours.
 
 A file is a JSON header line followed by the raw arrays it names.  It holds
-whole documents in key order, with their keys and first tokens.
+whole documents in key order, with their keys and first tokens.  Documents
+without a key come first; the header counts them.
 """
 
 from __future__ import annotations
@@ -29,8 +30,11 @@ from indicator_mart.sources.page_sink import write_file
 _BLOCK = 64  # bytes of bitmap behind each entry of a rank directory
 
 
-def encode_file(ids: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> bytes:
-    """The bytes of one file: ``starts`` has the first token of each document and then the number of tokens."""
+def encode_file(ids: np.ndarray, keys: np.ndarray, starts: np.ndarray, unnamed: int = 0) -> bytes:
+    """The bytes of one file: ``starts`` has the first token of each document and then the number of tokens.
+
+    The first ``unnamed`` documents have no key; what ``keys`` holds for them is not used.
+    """
     parts: list[tuple[str, np.ndarray]] = [("keys", keys.astype("<i8")), ("starts", starts.astype("<i8"))]
     rest, level = ids.astype(np.uint32), 0
     while level == 0 or len(rest):
@@ -41,7 +45,7 @@ def encode_file(ids: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> bytes:
         counts = np.bitwise_count(np.pad(bits, (0, -len(bits) % _BLOCK))).reshape(-1, _BLOCK).sum(1, dtype=np.int64)
         parts += [(f"more{level}", bits), (f"rank{level}", np.append(0, np.cumsum(counts)).astype("<i8"))]
         rest, level = rest[more], level + 1
-    header = json.dumps({"levels": level, "parts": [[n, a.dtype.str, len(a)] for n, a in parts]}).encode() + b"\n"
+    header = json.dumps({"levels": level, "unnamed": unnamed, "parts": [[n, a.dtype.str, len(a)] for n, a in parts]}).encode() + b"\n"
     return header + b"".join(a.tobytes() for _, a in parts)
 
 
@@ -51,7 +55,7 @@ class TokenFile:
     def __init__(self, data: bytes):
         at = data.index(b"\n") + 1
         header = json.loads(data[:at])
-        self.levels = header["levels"]
+        self.levels, self.unnamed = header["levels"], header.get("unnamed", 0)
         self.parts: dict[str, np.ndarray] = {}
         for name, kind, length in header["parts"]:
             self.parts[name] = np.frombuffer(data, dtype=kind, count=length, offset=at)
@@ -102,7 +106,7 @@ def write_token_files(
 
     Columns: ``file``, ``tokens`` and ``first`` (tokens of all files before).
     A NULL or empty text holds its end token alone; an empty table writes no
-    file.  Keys are whole numbers.  A task that runs again writes the same
+    file.  Keys are whole numbers; documents with a NULL key come first, in an order that their texts give.  A task that runs again writes the same
     files under the same names.
     """
     spark = docs.sparkSession
@@ -119,7 +123,8 @@ def write_token_files(
             lengths = np.array([len(p) // 4 for p in parts], dtype=np.int64)
             name = f"tokens-{part:06d}-{number:06d}.dac"
             ids = np.frombuffer(b"".join(parts), dtype="<u4")
-            write_file(filesystem, f"{base}/{name}", encode_file(ids, np.array(keys, np.int64), np.append(0, np.cumsum(lengths))))
+            known = np.array([k or 0 for k in keys], np.int64)
+            write_file(filesystem, f"{base}/{name}", encode_file(ids, known, np.append(0, np.cumsum(lengths)), keys.count(None)))
             return pa.RecordBatch.from_pydict({"part": [part], "number": [number], "file": [name], "tokens": [len(ids)]})
 
         for batch in batches:
@@ -135,7 +140,9 @@ def write_token_files(
         if keys:
             yield flush()
 
-    ordered = id_and_text(docs, key, text).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    place = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))  # spreads documents without a key over tasks
+    rows = id_and_text(docs, key, text).withColumn("place", place)
+    ordered = rows.repartitionByRange("doc_id", "place").sortWithinPartitions("doc_id", "place").drop("place")
     ordered.mapInArrow(write, "part bigint, number bigint, file string, tokens bigint").write.parquet(f"{folder}/list")
     files = spark.read.parquet(f"{folder}/list")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -160,7 +167,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                     keys, starts = tokens.keys[a : a + 2000], tokens.starts[a : a + 2001]
                     ids = [tokens.tokens(s, e).tobytes() for s, e in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True)]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys), pa.array(starts[:-1] + first), pa.array(np.diff(starts)), pa.array(ids, pa.binary())],
+                        [pa.array(keys, mask=np.arange(a, a + len(keys)) < tokens.unnamed), pa.array(starts[:-1] + first), pa.array(np.diff(starts)), pa.array(ids, pa.binary())],
                         ["doc_id", "start", "n_tokens", "ids"],
                     )
 
