@@ -198,12 +198,26 @@ def learn_lexicon(
     ratio = 2 * (part(F.col("bad"), n * share) + part(F.col("good"), n * (1 - share)))
     strong = counts.where("term <> ''").where((odds > 3.5) & (ratio >= significance) & (F.col("bad") >= least_share * total.bad))
     order = (ratio.desc(), F.length(F.regexp_replace("term", r"\*$", "")).desc(), "term")
-    found = strong.orderBy(*order).limit(most_terms).select("term", "bad", odds.alias("weight")).collect()
+    found = strong.orderBy(*order).limit(most_terms).select("term", "bad", "good", odds.alias("weight")).collect()
     chosen: list[Term] = []
-    for term, _, weight in found:
-        bare = term.rstrip("*")
-        if not any(bare.startswith(t) or t.startswith(bare) for t, _, _ in chosen):
-            chosen.append((bare, term != bare, weight))
+    counted: list[tuple[int, int]] = []
+
+    def stands_alone(bad: int, good: int) -> bool:
+        """Whether so many texts would make a term."""
+        if bad < max(3, least_share * total.bad):
+            return False
+        gain = bad * math.log(bad / ((bad + good) * share)) + (good * math.log(good / ((bad + good) * (1 - share))) if good else 0.0)
+        return 2 * gain >= significance and math.log((bad + 0.5) / (total.bad + 1)) - math.log((good + 0.5) / (total.good + 1)) > 3.5
+
+    for term, bad, good, weight in found:
+        bare, goes_on = term.rstrip("*"), term.endswith("*")
+        # Left out: what a chosen beginning matches already, and a beginning that is a term only by the texts of a chosen longer one.
+        if not any(
+            (on and bare.startswith(t)) or (goes_on and t.startswith(bare) and not stands_alone(bad - b, good - g))
+            for (t, on, _), (b, g) in zip(chosen, counted, strict=True)
+        ):
+            chosen.append((bare, goes_on, weight))
+            counted.append((bad, good))
     return chosen, math.log(share / (1 - share))
 
 
