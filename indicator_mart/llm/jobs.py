@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicator_mart.llm import ball_tree, cross_polytope, mixing, packing, pseudonyms, repeats, secret_scan, simhash, token_files, toxicity
+from indicator_mart.llm import (
+    ball_tree,
+    cross_polytope,
+    mixing,
+    packing,
+    periodic_runs,
+    pseudonyms,
+    repeats,
+    secret_scan,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+)
 from indicator_mart.session import shared_work_dir
 from indicator_mart.sources.tables import read_table
 
@@ -96,3 +109,27 @@ def largest_inner_products(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 10 embeddings nearest to every hundredth one, found by hashing."""
     return cross_polytope.nearest_by_hash(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in eight equal shards, by its doc_id alone, and its shard if there were nine."""
+    placed = sharding.place_records(read_table(spark, root, "documents"), [1] * 8, [1] * 9)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the longest, and digests of all of them and of the collapsed text."""
+    found = periodic_runs.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    as_text = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    start, length, period = -longest["col2"], longest["length"], -longest["col3"]
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(length * 1000 / period).cast("bigint").alias("exponent_milli"),
+        F.sha2(F.array_join(as_text, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
