@@ -16,12 +16,14 @@ folds all of its records from the states that it keeps.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from indicator_mart.operators.ranking import global_positions
 from indicator_mart.session import ensure_importable, reliable_checkpoint
@@ -29,6 +31,7 @@ from indicator_mart.session import ensure_importable, reliable_checkpoint
 RUN = 8
 _LEVELS = 4
 _GROUP = RUN**_LEVELS
+_TASK_NODES = 64 * _GROUP  # in a task, where few are left
 _PATH = "subroot string, root string, path array<struct<left:string, right:string>>"
 _ARROW_PATH = pa.list_(pa.struct([("left", pa.string()), ("right", pa.string())]))
 
@@ -84,34 +87,47 @@ def _hashed(table: pa.Table) -> tuple[pa.Table, HashedGroup]:
     return table, HashedGroup(table["digest"].to_pylist(), table["place"][0].as_py() < _GROUP)
 
 
-def _tops(nodes: DataFrame) -> DataFrame:
-    """One node for each group of ``nodes`` (tree, place, digest)."""
+def _grouped(nodes: DataFrame, tasks: int | None = None, group: Column | None = None) -> GroupedData:
+    """Groups of ``nodes`` that one node stands for, in ``tasks`` tasks or as many as the session's shuffles have."""
+    nodes = nodes.withColumn("group", F.floor(F.col("place") / _GROUP) if group is None else group)
+    return (nodes.repartition(tasks, "tree", "group") if tasks else nodes).groupBy("tree", "group")
 
-    def hash_group(table: pa.Table) -> pa.Table:
-        table, group = _hashed(table)
-        place = pa.array([table["place"][0].as_py() // _GROUP], pa.int64())
-        return pa.table({"tree": table["tree"][:1], "place": place, "digest": [group.top]})
 
-    grouped = nodes.select("tree", "place", "digest").groupBy("tree", F.floor(F.col("place") / _GROUP))
-    return reliable_checkpoint(grouped.applyInArrow(hash_group, "tree string, place bigint, digest string"))
+@dataclass
+class Level:
+    """A table of nodes (tree, place, digest), and in how many tasks to read it (None: the session's choice)."""
+
+    nodes: DataFrame
+    tasks: int | None = None
+
+    def tops(self) -> DataFrame:
+        """One node for each group."""
+
+        def hash_group(table: pa.Table) -> pa.Table:
+            table, group = _hashed(table)
+            place = pa.array([table["place"][0].as_py() // _GROUP], pa.int64())
+            return pa.table({"tree": table["tree"][:1], "place": place, "digest": [group.top]})
 
+        grouped = _grouped(self.nodes.select("tree", "place", "digest"), self.tasks)
+        return reliable_checkpoint(grouped.applyInArrow(hash_group, "tree string, place bigint, digest string"))
 
-def _climb(nodes: DataFrame) -> list[DataFrame]:
-    """``nodes`` and the tops above them, up to the table with one node for each tree."""
-    tables = [nodes, _tops(nodes)]
-    while (tables[-1].agg(F.max("place")).first()[0] or 0) > 0:
-        tables.append(_tops(tables[-1]))
-    return tables
+    def beneath(self, above: DataFrame, task: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """``task`` over each group and the path of its top."""
+        return _grouped(self.nodes, self.tasks).cogroup(_grouped(above, self.tasks, F.col("place"))).applyInArrow(task, schema)
 
 
-def _beneath(nodes: DataFrame, above: DataFrame, task, schema: str) -> DataFrame:
-    """``task`` over each group of ``nodes`` and the path of its top."""
-    groups = nodes.groupBy("tree", F.floor(F.col("place") / _GROUP))
-    return groups.cogroup(above.groupBy("tree", "place")).applyInArrow(task, schema)
+def _climb(level: Level) -> list[Level]:
+    """``level`` and the levels of tops above it, up to the one with a single node for each tree."""
+    levels = [level]
+    while len(levels) == 1 or last > 0:
+        tops = levels[-1].tops()
+        last, nodes = tops.agg(F.coalesce(F.max("place"), F.lit(0)), F.count(F.lit(1))).first()
+        levels.append(Level(tops, 1 + nodes // _TASK_NODES))
+    return levels
 
 
-def _descend(tables: list[DataFrame], paths: DataFrame) -> DataFrame:
-    """Carry ``paths`` of the last table's nodes (tree, place, subroot, root, path) down to those of the second."""
+def _descend(levels: list[Level], paths: DataFrame) -> DataFrame:
+    """Carry ``paths`` of the last level's nodes (tree, place, subroot, root, path) down to those of the second."""
 
     def extend(table: pa.Table, above: pa.Table) -> pa.Table:
         table, group = _hashed(table)
@@ -120,8 +136,8 @@ def _descend(tables: list[DataFrame], paths: DataFrame) -> DataFrame:
         ends = {name: pa.array([upper[name]] * len(table), pa.string()) for name in ("subroot", "root")}
         return pa.table({"tree": table["tree"], "place": table["place"], **ends, "path": pa.array([o + upper["path"] for o in own], _ARROW_PATH)})
 
-    for nodes in tables[-2:0:-1]:
-        paths = _beneath(nodes, paths, extend, f"tree string, place bigint, {_PATH}")
+    for level in levels[-2:0:-1]:
+        paths = level.beneath(paths, extend, f"tree string, place bigint, {_PATH}")
     return paths
 
 
@@ -149,14 +165,14 @@ def verify_records(
     copy = record_digest([received.get(f, F.col(f)) for f in fields])
     leaves = docs.select(F.col(tree).cast("string").alias("tree"), F.col(key).alias("doc_id"), digest.alias("digest"), copy.alias("copy"))
     leaves = reliable_checkpoint(leaves.withColumn("row", F.monotonically_increasing_id()))  # the records are read once
-    placed = lambda rows, order, groups: global_positions(rows, order, groups, "place").withColumn("place", F.col("place") - 1)
+    placed = lambda rows, order, groups, tasks=None: global_positions(rows, order, groups, "place", tasks).withColumn("place", F.col("place") - 1)
     leaves = reliable_checkpoint(placed(leaves, [F.col("doc_id").asc_nulls_first(), F.col("digest"), F.col("row")], ["tree"]))
 
-    tables = _climb(leaves)
-    subroots = tables[-1].select(F.lit("").alias("tree"), "digest", F.col("tree").alias("of"))
-    subroots = reliable_checkpoint(placed(subroots, [F.col("of").asc_nulls_first()], []))
-    joined = _climb(subroots)
-    root = joined[-1].select("tree", "place", F.lit("").alias("subroot"), F.col("digest").alias("root"), F.array().cast(_PATH.split("path ")[1]).alias("path"))
+    levels = _climb(Level(leaves))
+    subroots = levels[-1].nodes.select(F.lit("").alias("tree"), "digest", F.col("tree").alias("of"))
+    subroots = reliable_checkpoint(placed(subroots, [F.col("of").asc_nulls_first()], [], levels[-1].tasks))
+    joined = _climb(Level(subroots, levels[-1].tasks))
+    root = joined[-1].nodes.select("tree", "place", F.lit("").alias("subroot"), F.col("digest").alias("root"), F.array().cast(_PATH.split("path ")[1]).alias("path"))
 
     def name_subroots(table: pa.Table, above: pa.Table) -> pa.Table:
         table, group = _hashed(table)
@@ -167,7 +183,7 @@ def verify_records(
             "root": pa.array([upper["root"]] * len(table), pa.string()), "path": pa.array([o + upper["path"] for o in own], _ARROW_PATH),
         })
 
-    paths = _beneath(subroots, _descend(joined, root), name_subroots, f"tree string, place bigint, {_PATH}")
+    paths = joined[0].beneath(_descend(joined, root), name_subroots, f"tree string, place bigint, {_PATH}")
 
     def fold_records(table: pa.Table, above: pa.Table) -> pa.Table:
         table, group = _hashed(table)
@@ -190,5 +206,5 @@ def verify_records(
 
     key_type = leaves.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {key_type}, leaf string, subroot string, root string, proof_sha256 string, folded_root string"
-    rows = _beneath(leaves, _descend(tables, paths), fold_records, schema)
+    rows = levels[0].beneath(_descend(levels, paths), fold_records, schema)
     return rows.withColumn("verified", F.col("folded_root") == F.col("root"))
