@@ -3,8 +3,8 @@
 All three are built from Spark expressions, so they stay inside whole-stage
 code generation.  Their rules:
 
-* ``strict_int``: surrounding spaces allowed; any other non-NULL text that is
-  not an integer fails the job with a clear message.
+* ``strict_int``: reads what ``lenient_int`` reads (``' 2023 '``, ``'2023.0'``); any
+  other non-NULL text fails the job with a clear message.
 * ``lenient_double``: decimal or exponent notation, ``NaN`` and infinities;
   anything else (``'12,345'``, ``'n/a'``, ``''``) becomes NULL.
 * ``lenient_int``: the same numbers, rounded half away from zero; values that
@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 # Not-a-number and infinities, any letter case.
 SPECIAL_PATTERN = r"^(?i)[+-]?(nan|inf|infinity)$"
-# An integer.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
 def _trimmed(c: Column) -> Column:
@@ -45,7 +43,6 @@ def lenient_int(c: Column) -> Column:
 
 
 def strict_int(c: Column, name: str = "value") -> Column:
-    t = _trimmed(c)
-    parsed = F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
+    parsed = lenient_int(c)
     message = F.concat(F.lit(f"malformed {name}: '"), c, F.lit("'"))
-    return F.when(c.isNull(), F.lit(None).cast("int")).when(parsed.isNull(), F.raise_error(message).cast("int")).otherwise(parsed)
+    return F.when(c.isNotNull() & parsed.isNull(), F.raise_error(message).cast("int")).otherwise(parsed)

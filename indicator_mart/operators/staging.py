@@ -53,11 +53,12 @@ def typed_record_columns(fields: Sequence[str] = RECORD_FIELDS):
     return out
 
 
-def build_staging(raw: DataFrame) -> DataFrame:
+def build_staging(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Raw records -> staging: filter summary rows, then type the fields.
 
-    The filter sits below the casts, so a malformed year on a summary row does
+    ``keep`` names further raw columns to carry along, ahead of the fields.  The
+    filter sits below the casts, so a malformed year on a summary row does
     not fail the job, and Parquet receives ``stateabbr`` as a pushed filter.
     """
     raw = ensure_columns(raw, RECORD_FIELDS)
-    return exclude_summary_rows(raw).select(*typed_record_columns())
+    return exclude_summary_rows(raw).select(*keep, *typed_record_columns())

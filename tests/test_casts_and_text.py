@@ -29,12 +29,12 @@ def test_lenient_int_rounds_half_away_from_zero(spark):
         assert got[bad] is None, bad
 
 
-def test_strict_int_accepts_padded_integers_and_nulls(spark):
-    df = spark.createDataFrame([(" 2023 ",), ("2022",), (None,)], "x string")
-    assert [r.y for r in df.select(strict_int(F.col("x"), "year").alias("y")).collect()] == [2023, 2022, None]
+def test_strict_int_reads_every_way_to_write_a_number(spark):
+    df = spark.createDataFrame([(" 2023 ",), ("2022",), (None,), ("2023.0",), ("2.023e3",), ("2022.5",), ("-0.5",)], "x string")
+    assert [r.y for r in df.select(strict_int(F.col("x"), "year").alias("y")).collect()] == [2023, 2022, None, 2023, 2023, 2023, -1]
 
 
-@pytest.mark.parametrize("bad", ["20x3", "", "2023.5"])
+@pytest.mark.parametrize("bad", ["20x3", "", "n/a", "2,023", "NaN", "3000000000"])
 def test_strict_int_fails_the_job_on_malformed_text(spark, bad):
     df = spark.createDataFrame([("2023",), (bad,)], "x string")
     with pytest.raises(Exception, match="malformed year"):
