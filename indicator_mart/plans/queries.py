@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicator_mart.config import RECORD_FIELDS
-from indicator_mart.operators import history, loading, modeling, quality, slices, snapshot_io, snapshots, upserts
+from indicator_mart.operators import export, history, loading, modeling, quality, slices, snapshot_io, snapshots, upserts
 from indicator_mart.operators.ranking import global_positions
 from indicator_mart.plans.layers import Layers
 from indicator_mart.session import shared_work_dir
@@ -37,6 +37,7 @@ FRESHNESS_AS_OF = datetime(2026, 12, 20, 0, 0, 0, tzinfo=timezone.utc)
 AREA_FIELDS = ("locationid", "locationname", "stateabbr", "statedesc")
 FACT_FIELDS = (*AREA_FIELDS, "year", "measureid", "datavaluetypeid")
 VALUE_FIELDS = (*FACT_FIELDS, "data_value")
+SLICE_FIELDS = (*VALUE_FIELDS, "totalpopulation")
 
 
 # --- snapshots ---------------------------------------------------------------
@@ -127,7 +128,7 @@ def check_value_range(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, fields=(*FACT_FIELDS, "category"))
     return quality.check_not_null(layers.staging, layers.mart)
 
 
@@ -140,7 +141,7 @@ def check_unique_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_suite(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root, pin=("staging",))
+    layers = Layers(spark, root, pin=("staging",), fields=(*VALUE_FIELDS, "category"))
     return quality.check_suite(layers.staging, layers.mart)
 
 
@@ -151,11 +152,11 @@ def distinct_years(spark: SparkSession, root: str) -> DataFrame:
 
 
 def measure_slice(spark: SparkSession, root: str) -> DataFrame:
-    return slices.measure_slice(Layers(spark, root).intermediate, DEFAULT_YEAR, DEFAULT_MEASURE)
+    return slices.measure_slice(Layers(spark, root, fields=SLICE_FIELDS).intermediate, DEFAULT_YEAR, DEFAULT_MEASURE)
 
 
 def label_slice(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, fields=SLICE_FIELDS)
     return slices.label_slice(layers.intermediate, layers.landed.catalog, DEFAULT_CATEGORY, DEFAULT_LABEL, DEFAULT_YEAR)
 
 
@@ -303,14 +304,17 @@ def extract_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_io.extract_snapshots(spark, datasets, PARQUET_CLIENT, target, served_root=served_root)
 
 
-
 def export_measure_slice_csv(spark: SparkSession, root: str) -> DataFrame:
     """The default slice as the dashboard exports it: sorted, display names, CSV; returns the files read back."""
-    from indicator_mart.operators import export
-
-    view = slices.measure_slice(Layers(spark, root).intermediate, DEFAULT_YEAR, DEFAULT_MEASURE)
+    view = slices.measure_slice(Layers(spark, root, fields=SLICE_FIELDS).intermediate, DEFAULT_YEAR, DEFAULT_MEASURE)
     ordered = view.orderBy(*slices.rank_order())
     folder = f"{shared_work_dir(spark, 'exports')}/{export.export_file_name(DEFAULT_MEASURE, DEFAULT_YEAR)}"
     export.write_csv(export.display_rename(ordered), folder)
-    schema = "FIPS string, County string, State string, `State Name` string, Population int, `Prevalence (%)` double"
-    return export.read_csv(spark, folder, schema)
+    return export.read_csv(spark, folder, export.SLICE_SCHEMA)
+
+
+def export_all_slices_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Every slice of the dashboard as CSV files in value order; returns what the files hold."""
+    folder = shared_work_dir(spark, "exports")
+    export.write_slices(Layers(spark, root, fields=SLICE_FIELDS).intermediate, folder)
+    return export.read_slices(spark, folder)
