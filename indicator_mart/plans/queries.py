@@ -20,7 +20,7 @@ from indicator_mart.config import RECORD_FIELDS
 from indicator_mart.operators import export, history, loading, modeling, quality, slices, snapshot_io, snapshots, upserts
 from indicator_mart.operators.ranking import global_positions
 from indicator_mart.plans.layers import Layers
-from indicator_mart.session import shared_work_dir
+from indicator_mart.session import reliable_checkpoint, shared_work_dir
 from indicator_mart.sources import page_sink, paged
 from indicator_mart.sources import pages as page_scan
 from indicator_mart.sources.tables import Landed
@@ -231,18 +231,15 @@ def json_scan_fixed(spark: SparkSession, root: str) -> DataFrame:
 
 def json_scan_tolerant(spark: SparkSession, root: str) -> DataFrame:
     """All elements of all pages with their status; what is no record is also written to a quarantine folder."""
-    pages = Landed(spark, root).page_files
-    page_scan.rejects(page_scan.page_records(pages, ())).write.parquet(shared_work_dir(spark, "page-quarantine"))
-    scanned = page_scan.scan_tolerant(pages)
-    return scanned.select(
-        "dataset_id", "snapshot_id", "page_name", "element_no", "status",
-        "locationid", "year", "measureid", "datavaluetypeid", "data_value",
-    )
+    fields = ("locationid", "year", "measureid", "datavaluetypeid", "data_value")
+    scanned = reliable_checkpoint(page_scan.page_records(Landed(spark, root).page_files, fields))
+    page_scan.rejects(scanned).write.parquet(shared_work_dir(spark, "page-quarantine"))
+    return scanned.drop("raw_text")
 
 
 def json_scan_inferred(spark: SparkSession, root: str) -> DataFrame:
     """Every good record of every page with inferred types, pages unioned by key name."""
-    return page_scan.scan_inferred(Landed(spark, root).page_files, shared_work_dir(spark, "records-inferred"))
+    return page_scan.scan_inferred(Landed(spark, root).page_files)
 
 
 def snapshot_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -294,14 +291,14 @@ def _serve_latest_records(spark: SparkSession, root: str) -> tuple[list[str], st
 
 def paged_source(spark: SparkSession, root: str) -> DataFrame:
     datasets, served_root = _serve_latest_records(spark, root)
-    read = paged.read_paged(spark, datasets, PARQUET_CLIENT, served_root=served_root)
+    read = paged.read_paged(spark, datasets, PARQUET_CLIENT, plan_by_count=True, served_root=served_root)
     return paged.page_table(read)
 
 
 def extract_snapshot(spark: SparkSession, root: str) -> DataFrame:
     datasets, served_root = _serve_latest_records(spark, root)
     target = shared_work_dir(spark, "snapshots")
-    return snapshot_io.extract_snapshots(spark, datasets, PARQUET_CLIENT, target, served_root=served_root)
+    return snapshot_io.extract_snapshots(spark, datasets, PARQUET_CLIENT, target, plan_by_count=True, served_root=served_root)
 
 
 def export_measure_slice_csv(spark: SparkSession, root: str) -> DataFrame:

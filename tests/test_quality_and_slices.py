@@ -85,3 +85,22 @@ def test_slice_mean_is_exact_at_a_tie(spark):
     k = slices.slice_kpis(_slice_frame(spark, {(2023, "A"): values})).first()
     assert k.mean_value == 25.05
     assert slices.slice_kpi_text(slices.slice_kpis(_slice_frame(spark, {(2023, "A"): values}))).first().mean_text == "25.1%"
+
+
+def test_slices_and_checks_read_only_their_fields(spark, capsys):
+    from indicator_mart.plans import queries
+    from tests.helpers import data_dir
+
+    for job in (queries.measure_slice, queries.label_slice, queries.check_not_null):
+        job(spark, data_dir("sf0.001")).explain("extended")
+        plan = capsys.readouterr().out
+        scans = [line for line in plan[plan.index("== Physical Plan"):].splitlines() if "FileScan parquet" in line and "record_no" in line]
+        assert scans and not any(f in line.split("Batched")[0] for line in scans for f in ("short_question_text", "low_confidence_limit", "geolocation"))
+
+
+def test_duplicated_keys_are_counted_with_nulls_as_values(spark):
+    from indicator_mart.operators import quality
+
+    keys = [("1", 2023, "M", "C"), ("1", 2023, "M", "C"), ("1", 2022, "M", "C"), (None, 2023, "M", None), (None, 2023, "M", None), (None, 2023, "M", None), (None, None, "M", None)]
+    found = quality.check_unique_key(spark.createDataFrame(keys, "locationid string, year int, measureid string, datavaluetypeid string"))
+    assert {tuple(r) for r in found.collect()} == {("1", 2023, "M", "C", 2), (None, 2023, "M", None, 3)}
