@@ -9,6 +9,8 @@ code generation.  Their rules:
   anything else (``'12,345'``, ``'n/a'``, ``''``) becomes NULL.
 * ``lenient_int``: the same numbers, rounded half away from zero; values that
   do not fit 32 bits become NULL.
+
+Each has a twin ending in ``_sql``, the same expression as text, for views.
 """
 
 from __future__ import annotations
@@ -46,3 +48,16 @@ def strict_int(c: Column, name: str = "value") -> Column:
     parsed = lenient_int(c)
     message = F.concat(F.lit(f"malformed {name}: '"), c, F.lit("'"))
     return F.when(c.isNotNull() & parsed.isNull(), F.raise_error(message).cast("int")).otherwise(parsed)
+
+
+def lenient_double_sql(c: str) -> str:
+    return f"CASE WHEN trim({c}) RLIKE '{NUMBER_PATTERN}' OR trim({c}) RLIKE '{SPECIAL_PATTERN}' THEN try_cast(trim({c}) AS DOUBLE) END"
+
+
+def lenient_int_sql(c: str) -> str:
+    return f"CASE WHEN trim({c}) RLIKE '{NUMBER_PATTERN}' THEN try_cast(round(try_cast(trim({c}) AS DECIMAL(38, 18)), 0) AS INT) END"
+
+
+def strict_int_sql(c: str) -> str:
+    number = lenient_int_sql(c)
+    return f"CASE WHEN {c} IS NOT NULL AND {number} IS NULL THEN CAST(raise_error(concat('malformed {c}: \\'', {c}, '\\'')) AS INT) ELSE {number} END"
