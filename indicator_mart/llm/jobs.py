@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +56,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def held_out() -> Column:
     """Documents whose labels nothing may be learned from."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -65,10 +66,18 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return scores.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def pseudonymous_documents(spark: SparkSession, root: str, secret: str = "example key") -> DataFrame:
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret behind the pseudonyms, from the session's setting ``spark.indicator_mart.pseudonymKey``.
+
+    Without one, a new secret is drawn: pseudonyms then agree within a run only.
+    """
+    return spark.conf.get("spark.indicator_mart.pseudonymKey", None) or secrets.token_hex(32)
+
+
+def pseudonymous_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with personal data replaced by pseudonyms, and how many of each kind it had."""
     docs = read_table(spark, root, "documents")
-    changed = docs.select("doc_id", pseudonyms.pseudonymised(spark, F.col("text"), secret).alias("new"))
+    changed = docs.select("doc_id", pseudonyms.pseudonymised(spark, F.col("text"), pseudonym_key(spark)).alias("new"))
     count = lambda kind: F.size(F.filter("new.kinds", lambda k: k == kind))
     counts = [count(kind).alias(f"n_{kind}") for kind in pseudonyms.KINDS]
     return changed.select("doc_id", "new.text", *counts)

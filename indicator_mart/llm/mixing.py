@@ -128,7 +128,7 @@ def mix_sources(
         "shard", F.pmod(F.xxhash64("doc_id", unnamed, F.lit(seed)), F.ceil(F.greatest("source_size", F.lit(1)) / shard_words))
     )
     shard = Window.partitionBy("of", "shard")
-    order = shard.orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    order = shard.orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size", *(["row"] if row else [])).rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("end", F.sum("size").over(order)).withColumn("shard_size", F.sum("size").over(shard))
     passes = F.floor("repeats")
     blocks = F.ceil(F.col("shard_size") / F.col("block"))

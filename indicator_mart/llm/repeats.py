@@ -243,6 +243,17 @@ def repeated_spans(arrays: SuffixArrays, docs: DataFrame, task_rows: int = 100_0
     return spans if many.isEmpty() else spans.unionByName(_counted(of(many), passage))
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``key``, ``text`` and a ``doc_id`` of each row's own: the key itself where no row lacks or shares it."""
+    rows = rows.select(F.col("doc_id").cast("bigint").alias("key"), "text")
+    shared = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1 OR key IS NULL")
+    if shared.isEmpty():
+        return rows.withColumn("doc_id", F.col("key"))
+    path = shared_work_dir(rows.sparkSession, "numbered-rows")  # written once, so that every read sees the same numbers
+    rows.withColumn("doc_id", F.monotonically_increasing_id()).write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def without_repeats(
     docs: DataFrame, passage: int = 400, batches: int = 4, key: str = "doc_id", text: str = "text", task_rows: int = 100_000
 ) -> DataFrame:
@@ -250,13 +261,13 @@ def without_repeats(
 
     A byte goes if a passage of ``passage`` bytes that covers it starts
     anywhere else too, in the same document or another.  NULL reads as the
-    empty text; keys are whole numbers, each on one row; an empty table gives
-    no rows.  ``batches`` is how many parts the corpus is indexed in, and
+    empty text; keys are whole numbers, and rows without a key or with the same one are documents of their own;
+    an empty table gives no rows.  ``batches`` is how many parts the corpus is indexed in, and
     ``task_rows`` how many stretches around one beginning a task compares at most.
     """
     spark = docs.sparkSession
     ensure_importable(spark)
-    rows = id_and_text(docs, key, text).withColumn("doc_id", F.col("doc_id").cast("bigint"))
+    rows = _numbered(id_and_text(docs, key, text))
     arrays = SuffixArrays(spark, shared_work_dir(spark, "suffix-arrays"), passage)
     for batch in range(batches):
         arrays.add(rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
@@ -283,5 +294,5 @@ def without_repeats(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), spans, pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"]
             )
 
-    joined = rows.join(spans.withColumnRenamed("doc_id", "of"), F.col("doc_id") == F.col("of"), "left").select("doc_id", "text", "found")
+    joined = rows.join(spans.withColumnRenamed("doc_id", "of"), F.col("doc_id") == F.col("of"), "left").select(F.col("key").alias("doc_id"), "text", "found")
     return joined.mapInArrow(cut, "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary")

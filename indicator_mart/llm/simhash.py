@@ -59,6 +59,24 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, key: str = "doc_id", t
     return rows.mapInArrow(hashed, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, bits bigint")
 
 
+def _changes(kept: int, distance: int) -> np.ndarray:
+    """Every change of up to ``distance`` bits outside the mask ``kept``."""
+    free = [1 << bit for bit in range(64) if not kept >> bit & 1]
+    some = [sum(bits) for n in range(1, distance + 1) for bits in combinations(free, n)]
+    return np.array(some, np.uint64).view(np.int64)
+
+
+def _looked_up(entry: np.ndarray, changes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All links between the fingerprints of a large index entry: each possible neighbour is looked up."""
+    entry = np.sort(entry)
+    for change in changes:
+        other = entry ^ change
+        place = np.minimum(np.searchsorted(entry, other), len(entry) - 1)
+        there = (entry[place] == other) & (entry < other)
+        if there.any():
+            yield entry[there], other[there]
+
+
 def _near_links(entry: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links that connect the fingerprints of one index entry wherever a chain of near ones does."""
     rest = entry
@@ -73,10 +91,12 @@ def _near_links(entry: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray,
                 queue.extend(found)
 
 
-def near_links(bits: DataFrame, distance: int = 3) -> DataFrame:
+def near_links(bits: DataFrame, distance: int = 3, large_entry: int = 20_000) -> DataFrame:
     """Links ``a``, ``b`` between different fingerprints of the column ``bits`` at most ``distance`` bits apart.
 
     Not all near pairs, but enough to connect every two that are connected.
+    Fingerprints of an index entry are compared with each other, or looked up where more than ``large_entry``
+    stand there, so that the work never grows with the square of an entry.
     """
     ensure_importable(bits.sparkSession)
     masks = [sum(0xFF << (8 * i) for i in kept) for kept in combinations(range(8), 8 - distance)]
@@ -92,7 +112,10 @@ def near_links(bits: DataFrame, distance: int = 3) -> DataFrame:
             cuts = np.flatnonzero((rows[:2, 1:] != rows[:2, :-1]).any(0)) + 1
             starts, ends = np.append(0, cuts), np.append(cuts, rows.shape[1])
             many = ends - starts > 1
-            found = [p for s, e in zip(starts[many].tolist(), ends[many].tolist(), strict=True) for p in _near_links(rows[2, s:e], distance)]
+            found = []
+            for s, e in zip(starts[many].tolist(), ends[many].tolist(), strict=True):
+                large = e - s > large_entry
+                found += _looked_up(rows[2, s:e], _changes(masks[rows[0, s]], distance)) if large else _near_links(rows[2, s:e], distance)
             if found:
                 a, b = (np.concatenate(side) for side in zip(*found, strict=True))
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])

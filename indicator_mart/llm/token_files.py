@@ -106,7 +106,7 @@ def write_token_files(
 
     Columns: ``file``, ``tokens`` and ``first`` (tokens of all files before).
     A NULL or empty text holds its end token alone; an empty table writes no
-    file.  Keys are whole numbers; documents with a NULL key come first, in an order that their texts give.  A task that runs again writes the same
+    file.  Keys are whole numbers; documents with a NULL key come first, and those with the same key in an order that their texts give.  A task that runs again writes the same
     files under the same names.
     """
     spark = docs.sparkSession
@@ -140,8 +140,7 @@ def write_token_files(
         if keys:
             yield flush()
 
-    place = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))  # spreads documents without a key over tasks
-    rows = id_and_text(docs, key, text).withColumn("place", place)
+    rows = id_and_text(docs, key, text).withColumn("place", F.xxhash64("text"))  # also spreads documents without a key over tasks
     ordered = rows.repartitionByRange("doc_id", "place").sortWithinPartitions("doc_id", "place").drop("place")
     ordered.mapInArrow(write, "part bigint, number bigint, file string, tokens bigint").write.parquet(f"{folder}/list")
     files = spark.read.parquet(f"{folder}/list")

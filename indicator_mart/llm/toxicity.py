@@ -25,7 +25,7 @@ from indicator_mart.llm.texts import id_and_text
 from indicator_mart.session import ensure_importable
 
 _WORD = re.compile(r"[^\W\d_][\w@$!]*|[@$!\d][\w@$!]*[^\W\d_][\w@$!]*")
-_QUOTED = re.compile(r'["“„«][^"“”„«»\n]{1,200}["”“»]')
+_QUOTED = re.compile(r'["“„«][^"“”„«»\n]+["”“»]')
 _LOOK_ALIKE = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "il"}
 _STEMS = range(4, 8)  # lengths of the word beginnings that are tried as terms
 
@@ -168,7 +168,6 @@ def learn_lexicon(
     sample_rows: int = 12_000,
     significance: float = 16.0,
     least_share: float = 0.01,
-    most_terms: int = 2000,
 ) -> tuple[list[Term], float]:
     """Terms with weights, and the prior log-odds, from texts with labels.
 
@@ -198,7 +197,8 @@ def learn_lexicon(
     ratio = 2 * (part(F.col("bad"), n * share) + part(F.col("good"), n * (1 - share)))
     strong = counts.where("term <> ''").where((odds > 3.5) & (ratio >= significance) & (F.col("bad") >= least_share * total.bad))
     order = (ratio.desc(), F.length(F.regexp_replace("term", r"\*$", "")).desc(), "term")
-    found = strong.orderBy(*order).limit(most_terms).select("term", "bad", "good", odds.alias("weight")).collect()
+    # As many as the rows read allow: each term stands in a hundredth of the toxic texts.
+    found = strong.orderBy(*order).select("term", "bad", "good", odds.alias("weight")).collect()
     chosen: list[Term] = []
     counted: list[tuple[int, int]] = []
 

@@ -29,11 +29,27 @@ def usable(vector: Column) -> Column:
     return F.coalesce((F.size(vector) > 0) & ~F.exists(vector, bad), F.lit(False))
 
 
-def _matrix(table: pa.Table, name: str) -> np.ndarray:
+def matrix(table: pa.Table, name: str) -> np.ndarray:
     column = table.column(name).combine_chunks()
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def different_vectors(vectors: DataFrame, keep: int) -> DataFrame:
+    """One row for each different ``vector``: its ``keep`` smallest ids in order, and the ``least`` of them."""
+    same = Window.partitionBy("vector").orderBy("vec_id")
+    few = vectors.withColumn("place", F.row_number().over(same)).where(F.col("place") <= keep)
+    few = few.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
+    return reliable_checkpoint(few.withColumn("least", F.col("ids")[0]))
+
+
+def ranked(found: DataFrame, k: int, largest: bool) -> DataFrame:
+    """The ``k`` best finds (query_id, ids, score) of each query, without itself: query_id, rank, vec_id, score."""
+    found = found.select("query_id", F.explode("ids").alias("vec_id"), "score").where("vec_id <> query_id")
+    best = F.col("score").desc() if largest else F.col("score").asc()
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(best, "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
 def search_blocks(
     vectors: DataFrame,
     is_query: Column,
@@ -55,13 +71,11 @@ def search_blocks(
     ensure_importable(vectors.sparkSession)
     vectors = reliable_checkpoint(vectors)
     keep = k + 1  # a query may find itself
-    same = Window.partitionBy("vector").orderBy("vec_id")
-    few = vectors.withColumn("place", F.row_number().over(same)).where(F.col("place") <= keep)
-    few = reliable_checkpoint(few.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
+    few = different_vectors(vectors, keep)
     queries = vectors.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("asked"))
     shards = max(1, math.ceil(few.count() / shard_rows))
     blocks = max(1, math.ceil(queries.count() / block_rows))
-    few = few.withColumn("least", F.col("ids")[0]).withColumn("shard", F.pmod(F.xxhash64("least"), F.lit(shards)))
+    few = few.withColumn("shard", F.pmod(F.xxhash64("least"), F.lit(shards)))
     queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks))).withColumn("worst", F.lit(None).cast("double"))
 
     def search(here: pa.Table, asked: pa.Table) -> pa.Table:
@@ -69,7 +83,7 @@ def search_blocks(
             return pa.table({"query_id": pa.array([], pa.int64()), "ids": pa.array([], pa.list_(pa.int64())), "score": pa.array([], kind)})
         here = here.take(np.argsort(here.column("least").to_numpy()))  # earlier rows have smaller ids
         worst = asked.column("worst").to_numpy().astype(float)
-        q, v, score = find(_matrix(here, "vector"), _matrix(asked, "asked"), keep, worst)
+        q, v, score = find(matrix(here, "vector"), matrix(asked, "asked"), keep, worst)
         return pa.table({"query_id": asked.column("query_id").take(q), "ids": here.column("ids").take(v).cast(pa.list_(pa.int64())), "score": pa.array(score, kind)})
 
     kind = pa.int64() if score_type == "bigint" else pa.float64()
@@ -87,10 +101,7 @@ def search_blocks(
         found = first.unionByName(run(1, shards - 1, told))
     else:
         found = run(0, shards - 1, queries)
-    found = found.select("query_id", F.explode("ids").alias("vec_id"), "score").where("vec_id <> query_id")
-    best = F.col("score").desc() if largest else F.col("score").asc()
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(best, "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return ranked(found, k, largest)
 
 
 def best_of_each(q: np.ndarray, v: np.ndarray, badness: np.ndarray, keep: int) -> np.ndarray:

@@ -55,3 +55,20 @@ def test_nearest_by_hash_finds_most_neighbours(vectors):
         assert all(score == pytest.approx(distance[ids == i][0]) for i, score in found[ids[q]].items())
     assert hits / total >= 0.9
     assert cross_polytope.nearest_by_hash(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_small_tables_give_every_other_row(spark):
+    values = np.random.default_rng(9).normal(size=(9, 64))
+    for n in (1, 2, 9):
+        rows = spark.createDataFrame([(i, v) for i, v in enumerate(values[:n].tolist())], "vec_id bigint, embedding array<double>")
+        found = cross_polytope.nearest_by_hash(rows, F.lit(True)).collect()
+        distance = np.linalg.norm(values[:n, None] - values[None, :n], axis=2)
+        want = [(q, r, v) for q in range(n) for r, v in enumerate([v for v in np.argsort(distance[q]) if v != q], 1)]
+        assert sorted((r.query_id, r["rank"], r.vec_id) for r in found) == want
+
+
+def test_large_buckets_are_split_among_tasks(vectors):
+    rows = vectors.where("vec_id < 700").select("vec_id", F.col("embedding").alias("vector"))
+    few, queries = vector_search.different_vectors(rows, 6), rows.where("vec_id % 3 = 0").withColumnRenamed("vec_id", "query_id")
+    search = lambda size: vector_search.ranked(cross_polytope.met_in_buckets(few, queries, 6, 3, 2, 1, part_rows=size), 5, largest=False)
+    assert sorted(search(7).collect()) == sorted(search(9999).collect())
