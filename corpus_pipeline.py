@@ -17,12 +17,13 @@ from indicator_mart.sources.tables import read_table
 
 
 def number_rows(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_row``, a number of each row's own, written once so that every later read sees the same numbers.
+    """``doc``, a whole row, and ``row``, a number of its own, written once so that every later read sees the same numbers.
 
-    A doc_id may be NULL or repeated, so it cannot lead back to a row.
+    A doc_id may be NULL or repeated, so it cannot lead back to a row, and as part of ``doc`` no column of
+    the documents clashes with those of an operator.
     """
     path = shared_work_dir(docs.sparkSession, "numbered-rows")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -37,24 +38,24 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     It is the one with the smallest doc_id; one without a doc_id stays only where no other has any.
     """
     rows = number_rows(docs)
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    groups = simhash.simhash_groups(rows.select(place.alias("place"), "text"), shingle_words=3, distance=3, key="place")
-    first = groups.where("doc_id._row = component_id._row").select(F.col("doc_id._row").alias("first_row"))
-    return rows.join(first, F.col("_row") == F.col("first_row"), "left_semi").drop("_row")
+    place = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
+    groups = simhash.simhash_groups(rows.select(place.alias("place"), "doc.text"), shingle_words=3, distance=3, key="place")
+    first = groups.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias("row"))
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with pseudonyms for personal data."""
-    changed = docs.withColumn("text", pseudonyms.pseudonymised(spark, F.col("text"), "example key")["text"])
+    changed = docs.withColumn("text", pseudonyms.pseudonymised(spark, F.col("text"), jobs.pseudonym_key(spark))["text"])
     return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else changed
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Whole documents, each as often as the mix of sources takes it (up to twice, or not at all)."""
     rows = number_rows(docs)
-    mix = mixing.mix_sources(rows, row="_row").where("copies > 0").select(F.col("row").alias("mixed_row"), "copies")
-    mixed = rows.join(mix, F.col("_row") == F.col("mixed_row"))
-    return mixed.withColumn("mixed_row", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    mix = mixing.mix_sources(rows, key="doc.doc_id", text="doc.text", source="doc.source", row="row").where("copies > 0")
+    mixed = rows.join(mix.select("row", "copies"), "row")
+    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
