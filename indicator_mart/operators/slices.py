@@ -316,16 +316,21 @@ def state_adults_affected(staging: DataFrame) -> DataFrame:
     return totals.withColumn("prevalence", F.try_divide(100 * F.col("adults_affected"), F.col("adults")))
 
 
+def area_values(intermediate: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``locationid``, ``measureid``, ``ordinal`` and ``value``: the greatest valid value of an area's newest year for each catalog measure."""
+    valid = drop_missing_values(intermediate).where(F.col("locationid").isNotNull())
+    newest = F.max(F.struct("year", "data_value")).getField("data_value")  # NULL years sort first
+    values = valid.groupBy("locationid", "measureid").agg(newest.alias("value"))
+    return values.join(F.broadcast(catalog.select("measureid", "ordinal")), "measureid")
+
+
 def measure_correlations(intermediate: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pearson correlation of every two catalog measures over the areas that have both.
 
-    An area's value is the greatest valid one of its newest year.  Pairs are
-    formed within an area, from at most one value per measure.
+    Pairs are formed within an area, from at most one value per measure.
     """
     measures = catalog.select("measureid", "ordinal")
-    valid = drop_missing_values(intermediate).where(F.col("locationid").isNotNull())
-    newest = F.max(F.struct("year", "data_value")).getField("data_value")  # NULL years sort first
-    values = valid.groupBy("locationid", "measureid").agg(newest.alias("value")).join(F.broadcast(measures), "measureid")
+    values = area_values(intermediate, catalog)
     entry = F.struct("ordinal", "measureid", "value")
     pairs = values.groupBy("locationid").agg(F.array_sort(F.collect_list(entry)).alias("m")).select(F.inline(_pairs("m")))
     spread = F.stddev_pop("value_a") * F.stddev_pop("value_b")

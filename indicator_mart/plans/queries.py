@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicator_mart.config import RECORD_FIELDS
-from indicator_mart.operators import export, history, loading, modeling, quality, slices, snapshot_io, snapshots, upserts
+from indicator_mart.operators import export, history, loading, modeling, peer_groups, quality, slices, snapshot_io, snapshots, upserts
 from indicator_mart.operators.ranking import global_positions
 from indicator_mart.plans.layers import Layers
 from indicator_mart.session import reliable_checkpoint, shared_work_dir
@@ -211,6 +211,11 @@ def measure_correlations(spark: SparkSession, root: str) -> DataFrame:
     return slices.measure_correlations(layers.intermediate, layers.landed.catalog)
 
 
+def area_peer_groups(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root, fields=VALUE_FIELDS)
+    return peer_groups.peer_groups(layers.intermediate, layers.landed.catalog)
+
+
 def category_measures(spark: SparkSession, root: str) -> DataFrame:
     layers = Layers(spark, root, fields=VALUE_FIELDS)
     return slices.category_measures(layers.intermediate, layers.landed.catalog)
