@@ -41,12 +41,15 @@ def filter_value_type(staging: DataFrame, value_type: str = AGE_ADJUSTED) -> Dat
     return staging.where(F.col("datavaluetypeid") == F.lit(value_type))
 
 
-def build_intermediate(staging: DataFrame, value_type: str = AGE_ADJUSTED) -> DataFrame:
-    """Age-adjusted facts enriched with every matching dimension row (17 columns)."""
-    dim = area_dimension(staging)
+def build_intermediate(staging: DataFrame, value_type: str = AGE_ADJUSTED, within: Sequence[str] = ()) -> DataFrame:
+    """Age-adjusted facts enriched with every matching dimension row (17 columns).
+
+    ``within`` names further columns, such as a snapshot's, that facts and dimension must share.
+    """
+    dim = area_dimension(staging, keys=(*within, *AREA_KEYS))
     facts = filter_value_type(staging, value_type).drop(*[c for c in _FROM_DIMENSION if c != "locationid"])
-    joined = facts.join(dim, "locationid", "inner")
-    return joined.select(*INTERMEDIATE_COLUMNS)
+    joined = facts.join(dim, [*within, "locationid"], "inner")
+    return joined.select(*within, *INTERMEDIATE_COLUMNS)
 
 
 def dimension_name_conflicts(staging: DataFrame, value_type: str = AGE_ADJUSTED) -> DataFrame:

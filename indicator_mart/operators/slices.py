@@ -325,12 +325,16 @@ def area_values(intermediate: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def measure_correlations(intermediate: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Pearson correlation of every two catalog measures over the areas that have both.
+    """Pearson correlation of every two catalog measures over the areas that have both."""
+    return correlations(area_values(intermediate, catalog), catalog)
+
+
+def correlations(values: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Pearson correlation of every two catalog measures over ``values`` in the form of ``area_values``.
 
     Pairs are formed within an area, from at most one value per measure.
     """
     measures = catalog.select("measureid", "ordinal")
-    values = area_values(intermediate, catalog)
     entry = F.struct("ordinal", "measureid", "value")
     pairs = values.groupBy("locationid").agg(F.array_sort(F.collect_list(entry)).alias("m")).select(F.inline(_pairs("m")))
     spread = F.stddev_pop("value_a") * F.stddev_pop("value_b")

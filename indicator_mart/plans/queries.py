@@ -16,8 +16,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicator_mart.config import RECORD_FIELDS
-from indicator_mart.operators import export, history, loading, modeling, peer_groups, quality, slices, snapshot_io, snapshots, upserts
+from indicator_mart.config import LENIENT_DOUBLE_FIELDS, RECORD_FIELDS
+from indicator_mart.operators import export, field_profile, history, hotspots, loading, mart_history, modeling, national_comparison
+from indicator_mart.operators import peer_groups, quality, slices, snapshot_io, snapshots, upserts, withheld
 from indicator_mart.operators.ranking import global_positions
 from indicator_mart.plans.layers import Layers
 from indicator_mart.session import reliable_checkpoint, shared_work_dir
@@ -83,6 +84,20 @@ def estimate_history(spark: SparkSession, root: str) -> DataFrame:
     return table.read()
 
 
+def refresh_mart_history(spark: SparkSession, root: str) -> DataFrame:
+    """Store the wide mart of every snapshot and return how each measure moved from one to the next."""
+    t = Landed(spark, root)
+    complete = reliable_checkpoint(mart_history.complete_snapshots(t.records, t.manifests, t.registry))
+    marts = mart_history.MartHistory(spark, shared_work_dir(spark, "mart-history"))
+    marts.add(t.records, complete, t.catalog)
+    return mart_history.mart_changes(marts.read(), complete, t.catalog)
+
+
+def profile_landed_fields(spark: SparkSession, root: str) -> DataFrame:
+    """What every field of every landed snapshot holds, stopped extracts included."""
+    return field_profile.profile_fields(Landed(spark, root).records)
+
+
 def check_freshness(spark: SparkSession, root: str) -> DataFrame:
     t = Landed(spark, root)
     return quality.check_freshness(t.records.select("dataset_id", "_loaded_at"), FRESHNESS_AS_OF)
@@ -216,6 +231,24 @@ def area_peer_groups(spark: SparkSession, root: str) -> DataFrame:
     return peer_groups.peer_groups(layers.intermediate, layers.landed.catalog)
 
 
+def fill_withheld_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """Estimates for missing values, and for a tenth of the known ones to judge them by."""
+    layers = Layers(spark, root, pin=("intermediate",), fields=VALUE_FIELDS)
+    return withheld.fill_withheld(layers.intermediate, layers.landed.catalog)
+
+
+def area_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Areas whose surroundings of 100 km have high or low values for each year and measure."""
+    points = hotspots.area_points(Layers(spark, root, fields=("locationid", "geolocation")).raw)
+    return hotspots.area_hotspots(Layers(spark, root, fields=VALUE_FIELDS).staging, points)
+
+
+def areas_against_nation(spark: SparkSession, root: str) -> DataFrame:
+    """Areas that are clearly above or below the national estimate."""
+    fields = ("locationid", "stateabbr", "year", "measureid", "datavaluetypeid", *LENIENT_DOUBLE_FIELDS)
+    return national_comparison.against_nation(Layers(spark, root, fields=fields).raw)
+
+
 def category_measures(spark: SparkSession, root: str) -> DataFrame:
     layers = Layers(spark, root, fields=VALUE_FIELDS)
     return slices.category_measures(layers.intermediate, layers.landed.catalog)
