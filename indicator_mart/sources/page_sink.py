@@ -99,6 +99,12 @@ def exists(path: str) -> bool:
     return filesystem.get_file_info(base).type != fs.FileType.NotFound
 
 
+def make_folder(path: str) -> None:
+    """Make a folder, if it is not there yet."""
+    filesystem, base = _filesystem(path)
+    filesystem.create_dir(base, recursive=True)
+
+
 def snapshot_folders_present(spark: SparkSession, root: str, snapshots: list[tuple[str, str]]) -> list[str]:
     """Which of the given (dataset_id, snapshot_id) folders already exist under ``root``."""
     filesystem, base = _filesystem(root)
