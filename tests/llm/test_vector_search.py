@@ -41,6 +41,21 @@ def test_shards_share_the_score_to_reach(vectors):
     assert sorted(search(100).collect()) == sorted(search(9999).collect())
 
 
+def test_every_shard_meets_every_block_in_many_tasks(spark, vectors):
+    """Large tables keep their shuffle partitions; here merging small ones is turned off instead."""
+    rows = vectors.where("vec_id < 700").select("vec_id", F.transform("embedding", lambda x: F.floor(x * 64)).alias("vector"))
+    search = lambda size: vector_search.search_blocks(
+        rows, F.col("vec_id") % 20 == 0, ball_tree.largest_products, 20, True, "bigint", share_worst=True, shard_rows=size, block_rows=size
+    ).collect()
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    whole, before = search(9999), spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        assert sorted(search(100)) == sorted(whole)
+    finally:
+        spark.conf.set(merging, before)
+
+
 def test_nearest_by_hash_finds_most_neighbours(vectors):
     ids, values = _rows(vectors, zero=False)
     found = {}
