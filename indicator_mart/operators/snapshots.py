@@ -64,13 +64,14 @@ def dedupe_landed(records: DataFrame, fields: Sequence[str] = RECORD_FIELDS) ->
 
     Rows equal in the provenance keys are copies of one record (a page landed
     twice), so a ``distinct`` over this fixed projection removes exactly the
-    copies.  It is a hash aggregate with map-side combine, so even a page
-    landed many times reaches the shuffle as at most one copy per map task.
+    copies.  Rows are dealt by their provenance first: landed files are small
+    for their rows, and few rows are copies, so looking for copies ahead of the
+    shuffle would hold most rows of a file in memory and remove next to none.
     Every column is a grouping key, which the optimizer cannot prune, so a
     caller names the ``fields`` it needs.  Plans that branch on the result
     (dimension and facts) share one exchange.
     """
-    return records.select(*PROVENANCE, *fields).distinct()
+    return records.select(*PROVENANCE, *fields).repartition(*PROVENANCE).distinct()
 
 
 def latest_raw_records(
