@@ -22,3 +22,11 @@ def test_copies_are_looked_for_after_the_shuffle(landed):
     once = snapshots.dedupe_landed(landed)
     assert once.count() == 4
     assert "Aggregate" not in _plan(once).split("Exchange", 1)[1]
+
+
+def test_tasks_follow_the_number_of_records(landed, monkeypatch):
+    monkeypatch.setattr(snapshots, "ROWS_PER_TASK", 2)
+    once = snapshots.dedupe_landed(landed)
+    assert "REPARTITION_BY_NUM" in _plan(once)
+    assert once.rdd.getNumPartitions() == 3  # six landed rows
+    assert once.count() == 4
