@@ -258,10 +258,12 @@ def snapshot_revisions(records: DataFrame, manifests: DataFrame, key: Sequence[s
 
     One aggregation keyed by (dataset, key): for each side the record with the
     greatest (page_name, record_no) wins; values compare NULL-safely as text.
+    That aggregation sorts its rows first, so they are dealt to tasks by number.
     """
     roles = reliable_checkpoint(two_newest_snapshots(records, manifests))
     first, last = roles.agg(F.min("snapshot_id"), F.max("snapshot_id")).first()
-    rows = records.where(F.col("snapshot_id").between(first, last)).where(_key_not_null(key)).join(roles, list(SNAPSHOT), "inner")
+    recent = records.where(F.col("snapshot_id").between(first, last)).where(_key_not_null(key))
+    rows = deal_landed(recent.join(roles, list(SNAPSHOT), "inner").select(*PROVENANCE, *key, "data_value", "_role"), recent.count())
     order = F.struct("page_name", "record_no")
 
     def side(role: str):

@@ -30,3 +30,10 @@ def test_tasks_follow_the_number_of_records(landed, monkeypatch):
     assert "REPARTITION_BY_NUM" in _plan(once)
     assert once.rdd.getNumPartitions() == 3  # six landed rows
     assert once.count() == 4
+
+
+def test_revisions_sort_records_after_they_are_dealt(landed, spark):
+    manifests = spark.createDataFrame([("d", "20260101T000000Z"), ("d", "20260108T000000Z")], "dataset_id string, extract_timestamp string")
+    revisions = snapshots.snapshot_revisions(landed, manifests)
+    assert "REPARTITION_BY_NUM" in _plan(revisions)
+    assert revisions.count() == 0
