@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 import pytest
 
 from indicator_mart.operators import snapshot_io
+from indicator_mart.session import ensure_checkpoint_dir, local_path
 from indicator_mart.sources import page_sink, paged
 
 
@@ -81,3 +82,16 @@ def test_second_publish_adds_new_snapshots_and_redoes_stopped_ones(spark, tmp_pa
     page_sink.write_pages(pages.where("snapshot_id = 't2'"), f"{root}/raw")  # stopped before its manifest
     assert {r.extract_timestamp for r in snapshot_io.publish_snapshots(pages, manifests, root).collect()} == {"t2", "t3"}
     assert snapshot_io.publish_snapshots(pages, manifests, root).count() == 0
+
+
+def test_an_extract_stores_its_pages_once_and_without_blanks(spark, tmp_path):
+    served, root = str(tmp_path / "served"), str(tmp_path / "snapshots")
+    df = spark.createDataFrame([("ds1", "p0", i, f"name {i}") for i in range(3)], "dataset_id string, page_name string, record_no int, locationname string")
+    paged.serve_records(df, ["page_name", "record_no"], served, ["record_no", "locationname"])
+    kept = local_path(ensure_checkpoint_dir(spark))
+    before = {f for f in os.listdir(kept) if f.startswith("extract-pages")}
+    out = snapshot_io.extract_snapshots(spark, ["ds1"], "indicator_mart.sources.paged:open_parquet_client", root, served_root=served)
+    assert {f for f in os.listdir(kept) if f.startswith("extract-pages")} == before
+    assert [r.total_records for r in out.collect()] == [3]  # still there without the pages it was counted from
+    (page,) = (tmp_path / "snapshots").glob("ds1/*/page_0000.json")
+    assert page.read_text(encoding="utf-8").startswith('[{"record_no":0,"locationname":"name 0"},{')
