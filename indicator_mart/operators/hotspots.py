@@ -3,33 +3,38 @@
 An area's score compares the values of all areas near it, itself included,
 with those of the whole slice.  Near means within a radius along the globe.
 
-Areas are filed under small cubes of space.  A cube that lies wholly within
-an area's reach counts by its sums, and only in cubes on the edge are single places
-looked at.  So a dense city costs an area a few sums instead of a pair for
-each of the city's areas.  Cubes also know no date line and no poles.
+Places are filed under wide cubes of space, which know no date line and no
+poles.  A cube gets the places in it and those within reach of it.  Which of them are near each
+other is found once for all slices, whose sums then are one matrix product.  The
+places of a crowded cube are dealt into parts, and each part meets each other in a task of its own.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicator_mart.config import AGE_ADJUSTED, SLICE_KEYS, VALUE_RANGE
+from indicator_mart.operators.ranking import bounded_broadcast
 from indicator_mart.operators.slices import join_slices
-from indicator_mart.session import reliable_checkpoint
+from indicator_mart.session import ensure_importable, reliable_checkpoint
 
 GLOBE_KM = 6371.0
-CUBES_PER_RADIUS = 8
-CUBES_PER_BLOCK = 10  # a block is wider than the radius and half a cube's diagonal, so all within reach is in the next block
+RADII_PER_CUBE = 2
+PLACES_PER_PART = 20_000
+PAIRS_AT_ONCE = 4_000_000  # distances that a task holds, about 70 MB
 CRITICAL_SCORE = 1.96  # two-sided, at 5%
 
 POINT = ("longitude", "latitude")
 AXES = ("x", "y", "z")
 CUBE = ("cube_x", "cube_y", "cube_z")
-BLOCK = ("block_x", "block_y", "block_z")
 
 
 def area_points(raw: DataFrame) -> DataFrame:
@@ -41,43 +46,57 @@ def area_points(raw: DataFrame) -> DataFrame:
     return points.groupBy("locationid").agg(F.max("point").alias("point")).select("locationid", "point.*")
 
 
-def _distance(a: str, b: str) -> Column:
-    """Kilometres along the globe between two points (haversine)."""
-    lon, lat = (F.radians(F.col(f"{b}.{c}") - F.col(f"{a}.{c}")) / 2 for c in POINT)
-    cosines = F.cos(F.radians(f"{a}.latitude")) * F.cos(F.radians(f"{b}.latitude"))
-    return 2 * GLOBE_KM * F.asin(F.least(F.lit(1.0), F.sqrt(F.sin(lat) ** 2 + cosines * F.sin(lon) ** 2)))
-
-
-def _cube_name(*parts: str) -> Column:
-    return F.concat_ws(",", *CUBE, *parts)
-
-
-def places_in_cubes(points: DataFrame, radius_km: float) -> DataFrame:
-    """Every different point with its place in space and the cube and block that hold it."""
+def in_cubes(places: DataFrame, radius_km: float) -> DataFrame:
+    """Every place once for each cube within ``radius_km`` of it, with its place in space; ``inside`` marks its own cube."""
+    width = RADII_PER_CUBE * radius_km
     lon, lat = F.radians("longitude"), F.radians("latitude")
     at = dict(zip(AXES, (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)), strict=True))
-    places = points.select(*POINT).distinct().withColumns({axis: GLOBE_KM * value for axis, value in at.items()})
-    places = places.withColumns({cube: F.floor(F.col(axis) * CUBES_PER_RADIUS / radius_km) for cube, axis in zip(CUBE, AXES, strict=True)})
-    return places.withColumns({block: F.floor(F.col(cube) / CUBES_PER_BLOCK) for block, cube in zip(BLOCK, CUBE, strict=True)})
-
-
-def reach(places: DataFrame, radius_km: float) -> DataFrame:
-    """What lies within ``radius_km`` of each point: ``part`` names a whole cube or a single point of one."""
-    width = radius_km / CUBES_PER_RADIUS
-    beside = reduce(
-        lambda found, block: found.withColumn(block, F.explode(F.array(*(F.col(block) + step for step in (-1, 0, 1))))), BLOCK, places.select(*POINT, *AXES, *BLOCK)
-    )
-    candidates = beside.join(places.select(*BLOCK, *CUBE).distinct(), list(BLOCK))
-    squares = ((F.col(axis) - (F.col(cube) + 0.5) * width) ** 2 for axis, cube in zip(AXES, CUBE, strict=True))
-    middle, corner = F.sqrt(reduce(lambda a, b: a + b, squares)), width * math.sqrt(3) / 2
-    # Straight through the globe a little less than the radius remains; the margin keeps rounding out of it.
-    straight, margin = 2 * GLOBE_KM * math.sin(radius_km / GLOBE_KM / 2), 1e-6
-    inside, edge = middle + corner < straight - margin, middle - corner < straight + margin
-    met = candidates.select(*POINT, *CUBE, inside.alias("inside"), edge.alias("edge"))
-    whole = met.where("inside").select(*POINT, _cube_name().alias("part"))
-    single = met.where("edge AND NOT inside").alias("a").join(places.select(*CUBE, *POINT).alias("b"), list(CUBE))
-    single = single.where(_distance("a", "b") <= radius_km)
-    return whole.unionByName(single.select("a.longitude", "a.latitude", _cube_name("b.longitude", "b.latitude").alias("part")))
+    found = places.withColumns({axis: GLOBE_KM * value for axis, value in at.items()})
+    for cube, axis in zip(CUBE, AXES, strict=True):
+        first, last = (F.floor((F.col(axis) + side) / width) for side in (-radius_km, radius_km))
+        found = found.withColumn(cube, F.explode(F.sequence(first, last)))
+    return found.withColumn("inside", reduce(and_, (F.col(cube) == F.floor(F.col(axis) / width) for cube, axis in zip(CUBE, AXES, strict=True))))
+
+
+def _sums_near(radius_km: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Sums for the places marked ``asks``, in each slice they have, over the places marked ``counts`` within the radius."""
+    straight = GLOBE_KM**2 * math.cos(min(math.pi, radius_km / GLOBE_KM))
+
+    def sums(group: pd.DataFrame) -> pd.DataFrame:
+        at, points = group[list(AXES)].to_numpy(), group[list(POINT)].to_numpy()
+        row = np.repeat(np.arange(len(group)), group["slices"].map(len))
+        slices, column = np.unique(np.concatenate(group["slices"].to_numpy()), return_inverse=True)
+        held = np.zeros((2, len(group), len(slices)))
+        for sheet, name in zip(held, ("areas", "totals"), strict=True):
+            sheet[row, column] = np.concatenate(group[name].to_numpy())
+        asking, counted = np.flatnonzero(group["asks"]), np.flatnonzero(group["counts"])
+        values, found = np.hstack(held[:, counted]), []
+        for some in np.array_split(asking, 1 + len(asking) * len(counted) // PAIRS_AT_ONCE):
+            near = (at[some] @ at[counted].T >= straight) | (some[:, None] == counted)
+            k, total = np.hsplit(near.astype(float) @ values, 2)
+            place, of = np.nonzero(held[0, some])
+            where = points[some[place]]
+            found.append(pd.DataFrame({"slice_no": slices[of], "longitude": where[:, 0], "latitude": where[:, 1], "k": k[place, of].round().astype(int), "total": total[place, of]}))
+        return pd.concat(found)
+
+    return sums
+
+
+def surroundings(facts: DataFrame, radius_km: float) -> DataFrame:
+    """Per ``slice_no`` and point of ``facts``: the number ``k`` and ``total`` of the slice's values within ``radius_km``."""
+    ensure_importable(facts.sparkSession)
+    crowds = in_cubes(facts.select(*POINT).distinct(), radius_km).groupBy(*CUBE).agg(F.count(F.lit(1)).alias("n"), F.max("inside").alias("asked"))
+    crowds = crowds.where("asked").select(*CUBE, F.ceil(F.col("n") / PLACES_PER_PART).alias("parts"))
+
+    sums = facts.groupBy(*POINT, "slice_no").agg(F.count(F.lit(1)).alias("n"), F.sum("data_value").alias("total"))
+    lists = {"slices": "slice_no", "areas": "n", "totals": "total"}  # an entry for each slice
+    places = sums.groupBy(*POINT).agg(*(F.collect_list(c).alias(name) for name, c in lists.items()))
+    met = in_cubes(places, radius_km).join(bounded_broadcast(crowds), list(CUBE)).withColumn("part", F.pmod(F.xxhash64(*POINT), "parts"))
+    met = met.withColumn("pair", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") * F.col("parts") - 1)))
+    met = met.withColumns({"asks": F.col("inside") & (F.floor(F.col("pair") / F.col("parts")) == F.col("part")), "counts": F.col("pair") % F.col("parts") == F.col("part")})
+    met = met.where("asks OR counts").select(*CUBE, "pair", *POINT, *AXES, *lists, "asks", "counts")
+    found = met.groupBy(*CUBE, "pair").applyInPandas(_sums_near(radius_km), "slice_no int, longitude double, latitude double, k bigint, total double")
+    return found.groupBy("slice_no", *POINT).agg(F.sum("k").alias("k"), F.sum("total").alias("total"))
 
 
 def area_hotspots(staging: DataFrame, points: DataFrame, radius_km: float = 100.0) -> DataFrame:
@@ -89,20 +108,17 @@ def area_hotspots(staging: DataFrame, points: DataFrame, radius_km: float = 100.
     keys = list(SLICE_KEYS)
     usable = (F.col("datavaluetypeid") == AGE_ADJUSTED) & F.col("data_value").between(*VALUE_RANGE)
     values = staging.where(usable).dropna(subset=[*keys, "locationid"]).groupBy(*keys, "locationid").agg(F.max("data_value").alias("data_value"))
-    places = reliable_checkpoint(places_in_cubes(points, radius_km))
-    located = points.join(places.select(*POINT, *CUBE), list(POINT))
-    facts = reliable_checkpoint(values.join(located, "locationid"))
+    facts = reliable_checkpoint(values.join(points, "locationid"))
 
-    parts = F.explode(F.array(_cube_name(), _cube_name(*POINT)))
-    sums = facts.select(*keys, parts.alias("part"), "data_value").groupBy(*keys, "part").agg(F.count(F.lit(1)).alias("n"), F.sum("data_value").alias("total"))
-    near = reach(places, radius_km).join(sums, "part").groupBy(*keys, *POINT).agg(F.sum("n").alias("k"), F.sum("total").alias("total"))
     slices = facts.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("data_value").alias("mean"),
         F.stddev_pop("data_value").alias("spread"),
         (F.min("data_value") < F.max("data_value")).alias("varies"),
     )
-    scored = join_slices(facts.select(*keys, "locationid", *POINT, "data_value").join(near, [*keys, *POINT]), slices, keys)
+    slices = slices.withColumn("slice_no", F.row_number().over(Window.orderBy(*keys)))  # one row per slice
+    facts = join_slices(facts, slices, keys)
+    scored = facts.join(surroundings(facts, radius_km), ["slice_no", *POINT])
     n, k = F.col("n"), F.col("k")
     score = (F.col("total") - k * F.col("mean")) / (F.col("spread") * F.sqrt((n * k - k * k) / (n - 1)))
     scored = scored.withColumn("z_score", F.when(F.col("varies") & (k < n), score))

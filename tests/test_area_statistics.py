@@ -59,6 +59,23 @@ def test_reach_equals_all_distances(spark):
         assert r.cluster == ("hot" if want >= 1.96 else "cold" if want <= -1.96 else "none")
 
 
+def test_near_areas_do_not_multiply_rows(spark, monkeypatch):
+    pick = np.random.default_rng(5)
+    points = [tuple(map(float, p)) for p in pick.normal((10, 50), 0.4, (150, 2))]
+    rows = [(s, *p, float(i % 7)) for i, p in enumerate(points) for s in (1, 2) if s == 1 or i % 3]
+    facts = spark.createDataFrame(rows, "slice_no int, longitude double, latitude double, data_value double")
+    assert hotspots.in_cubes(facts.select("longitude", "latitude").distinct(), 100.0).count() <= 8 * len(points)
+
+    def found():
+        return {r[:3]: r[3:] for r in hotspots.surroundings(facts, 100.0).collect()}
+
+    at_once = found()
+    assert len(at_once) == len(rows) and max(k for k, _ in at_once.values()) > 100
+    monkeypatch.setattr(hotspots, "PLACES_PER_PART", 40)  # a crowded cube, dealt into parts
+    monkeypatch.setattr(hotspots, "PAIRS_AT_ONCE", 300)
+    assert found() == at_once
+
+
 def test_areas_that_are_all_near_or_equal_have_no_score(spark):
     areas = spark.createDataFrame([("1", 0.0, 0.0), ("2", 0.1, 0.0), ("3", 50.0, 0.0)], "locationid string, longitude double, latitude double")
     rows = [("1", "A", 1.0), ("2", "A", 2.0), ("1", "B", 5.0), ("3", "B", 5.0), ("4", "B", 6.0), ("1", "B", float("nan"))]
